@@ -1,0 +1,19 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after its row count has been measured and found under a bound;
+otherwise the join is left to the planner (sort-merge with AQE skew handling). Used for
+catalog-like dimension tables whose size does not grow with the fact tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
