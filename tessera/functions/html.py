@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 COMMENT = r"(?s)<!--.*?(?:-->|$)"
 RAW_TEXT = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)"
 
-# An anchor start tag and its content.
-ANCHOR = r"(?is)<a((?:\s[^>]*)?)>(.*?)(?=</a\s*>|<a[\s>]|$)"
+# An anchor start tag and its content (runs of text and of tags other than an anchor's start or
+# end tag, written as an unrolled loop so matching is linear in the page length).
+ANCHOR = r"(?is)<a((?:\s[^>]*)?)>([^<]*(?:<(?!/a\s*>|a[\s>])[^<]*)*)"
+ANCHOR_START = r"(?is)^<a((?:\s[^>]*)?)>"
 HREF_PRESENT = r"(?is)(?:^|\s)href\s*=\s*[\"']"
 HREF_VALUE = r"(?is)(?:^|\s)href\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
 
@@ -72,13 +74,22 @@ def first_direct_text(content: Column) -> Column:
     return F.try_element_at(pieces, F.lit(1))
 
 
+def raw_anchors(html: Column) -> Column:
+    """Every anchor element of the page as written (start tag and content), in order: one
+    pass of the anchor pattern over the page without comments and scripts."""
+    return F.regexp_extract_all(strip_inert(F.coalesce(html, F.lit(""))), F.lit(ANCHOR), 0)
+
+
 def anchors(html: Column) -> Column:
     """``array<struct<position int, text string, href string>>`` of a page's anchors."""
-    page = strip_inert(F.coalesce(html, F.lit("")))
-    attrs = F.regexp_extract_all(page, F.lit(ANCHOR), 1)
-    bodies = F.regexp_extract_all(page, F.lit(ANCHOR), 2)
-    zipped = F.arrays_zip(attrs.alias("attrs"), bodies.alias("body"))
-    with_href = F.filter(zipped, lambda a: F.regexp_like(a["attrs"], F.lit(HREF_PRESENT)))
+    parts = F.transform(
+        raw_anchors(html),
+        lambda m: F.struct(
+            F.regexp_extract(m, ANCHOR_START, 1).alias("attrs"),
+            F.regexp_replace(m, F.lit(ANCHOR_START), F.lit("")).alias("body"),
+        ),
+    )
+    with_href = F.filter(parts, lambda a: F.regexp_like(a["attrs"], F.lit(HREF_PRESENT)))
     return F.transform(
         with_href,
         lambda a, i: F.struct(

@@ -6,8 +6,9 @@ JVM-side regular expressions, filtered, and turned into one record per kept link
 
 Scale notes: anchor extraction is a narrow per-row projection over the page table; the
 sheet side is reduced to one row per url (partial ``max_by``) before the join, so a url listed
-many times never fans out. Exact copies of a fetch are removed on the ``(fetch_id, position)``
-key of the records, after filtering, so whole pages are shuffled only for the records kept.
+many times never fans out. Exact copies of a fetch are removed by ``fetch_id`` at page level,
+after pages without kept links or without a sheet match are dropped, so each page crosses the
+shuffle once and the per-link records are produced after it by a narrow ``explode``.
 """
 
 from __future__ import annotations
@@ -40,8 +41,9 @@ def seeds_by_url(sheet: DataFrame) -> DataFrame:
 
 def page_anchors(pages: DataFrame) -> DataFrame:
     """``(fetch_id, position, text, href)`` for every anchor of every distinct fetch."""
-    a = pages.select("fetch_id", F.explode(H.anchors(F.col("html"))).alias("_a"))
-    return a.select("fetch_id", "_a.position", "_a.text", "_a.href").dropDuplicates(["fetch_id", "position"])
+    a = pages.select("fetch_id", H.anchors(F.col("html")).alias("_as")).where(F.size("_as") > 0)
+    a = a.dropDuplicates(["fetch_id"])
+    return a.select("fetch_id", F.explode("_as").alias("_a")).select("fetch_id", "_a.position", "_a.text", "_a.href")
 
 
 def unmatched_pages(pages: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -54,6 +56,18 @@ def unmatched_pages(pages: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
+def matched_pages(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS,
+                  dedupe: bool = True) -> DataFrame:
+    """Pages with at least one kept link (``_links``) joined to their seed; one row per fetch."""
+    seeds = seeds_by_url(sheet)
+    kept = pages.select(
+        "fetch_id", "url", "version", "html",
+        F.filter(H.anchors(F.col("html")), lambda a: H.keep_link(a["text"], a["href"], char_class)).alias("_links"),
+    ).where(F.size("_links") > 0)
+    matched = kept.join(seeds, kept.url == seeds._seed_url, "inner").drop("_seed_url")
+    return matched.dropDuplicates(["fetch_id"]) if dedupe else matched
+
+
 def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS, resolve: bool = False,
                  dedupe: bool = True) -> DataFrame:
     """One record per kept link of each matched page.
@@ -62,12 +76,7 @@ def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_
     school_belong, school_location, school_level, school_type, t_text, t_url. ``resolve``
     resolves hrefs as relative references instead of concatenating them to the page url.
     """
-    seeds = seeds_by_url(sheet)
-    kept = pages.select(
-        "fetch_id", "url", "version", "html",
-        F.filter(H.anchors(F.col("html")), lambda a: H.keep_link(a["text"], a["href"], char_class)).alias("_links"),
-    ).where(F.size("_links") > 0)
-    matched = kept.join(seeds, kept.url == seeds._seed_url, "inner")
+    matched = matched_pages(pages, sheet, char_class=char_class, dedupe=dedupe)
     rec = matched.select(
         "fetch_id", "version", "url", "html", "school_id", "name", "belong", "location", "level", "type",
         F.explode("_links").alias("_l"),
@@ -88,4 +97,4 @@ def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_
         F.col("_l.text").alias("t_text"),
         target.alias("t_url"),
     )
-    return out.dropDuplicates(["fetch_id", "position"]) if dedupe else out
+    return out

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import html as H
-from tessera.operators.links import seeds_by_url
+from tessera.operators.links import matched_pages
 
 BASE_FAMILY = "base_info"
 LINK_FAMILY = "links"
@@ -28,12 +28,7 @@ CELL_KEY = ("row_key", "family", "qualifier")
 def page_cells(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS) -> DataFrame:
     """Candidate cells written by pages: ``(row_key, family, qualifier, value, version,
     fetch_id, ord)``; pages without a kept link or without a school code write nothing."""
-    seeds = seeds_by_url(sheet).where(F.col("school_id").isNotNull())
-    kept = pages.select(
-        "fetch_id", "url", "version", "html",
-        F.filter(H.anchors(F.col("html")), lambda a: H.keep_link(a["text"], a["href"], char_class)).alias("_links"),
-    ).where(F.size("_links") > 0)
-    matched = kept.join(seeds, kept.url == seeds._seed_url, "inner")
+    matched = matched_pages(pages, sheet, char_class=char_class, dedupe=False).where(F.col("school_id").isNotNull())
     base_values = {"name": F.col("name"), "url": F.col("url"), "html": F.col("html"), "belong": F.col("belong"),
                    "location": F.col("location"), "level": F.col("level"), "type": F.col("type")}
     base = [
