@@ -123,7 +123,8 @@ DOT_PASSES = 8
 
 def _remove_dot_segments(path: Column) -> Column:
     p = path
-    p = F.regexp_replace(p, F.lit(r"/\.(?=/|$)"), F.lit(""))
+    p = F.regexp_replace(p, F.lit(r"/\.$"), F.lit("/"))
+    p = F.regexp_replace(p, F.lit(r"/\.(?=/)"), F.lit(""))
     p = F.regexp_replace(p, F.lit(r"^\.\.?(?:/|$)"), F.lit(""))
     for _ in range(DOT_PASSES):
         p = F.regexp_replace(p, F.lit(r"(^|/)(?!\.\.(?:/|$))[^/]+/\.\.(?:/|$)"), F.lit("$1"))
