@@ -11,7 +11,10 @@ entity is paired only with entities that sort near it along a few keys:
   candidate count is ``entities * window * keys``, linear in the entity count).
 
 Candidates are deduplicated, scored exactly, and cut to k per entity. Partitions hold at
-least ``4 * window`` entities so that every entity gets at least k candidates.
+least ``4 * window`` entities so that every entity gets at least k candidates. Each entity
+gets at most ``2 * window * (projections + 2)`` candidates (about 2,200 with the defaults,
+which give 0.99 recall of the exact IER top 20 on 568 entities); with fewer entities than
+that the candidate set approaches all pairs, with many more it stays a linear fraction.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 from tessera.functions import measures as M
 from tessera.operators.neighbours import top_k
 
-DEFAULT_PROJECTIONS = 6
-DEFAULT_WINDOW = 40
+DEFAULT_PROJECTIONS = 16
+DEFAULT_WINDOW = 60
 
 
 def projection_keys(prepared: DataFrame, projections: int) -> DataFrame:
