@@ -5,9 +5,9 @@ A measure is split in two parts so that no per-pair work repeats per-entity work
 * per-entity preparation (``prepare_entities``): the moments ``n, mu, sigma, norm`` and the
   derived arrays that some measures need (mean-centred ratings, centred within-vector ranks,
   and the category-mean-adjusted vector of IPWR), each with its norm;
-* per-pair folds (``pair_folds``): one ``aggregate`` pass over the zipped arrays of an
+* per-pair folds (``pair_folds``): ``zip_with`` + ``aggregate`` over the arrays of an
   unordered pair, producing dot products and distances shared by all measures;
-* a formula (``MEASURES``) that combines the folds with the two sides' moments. Formulas take
+* a formula (``measure_expr``) that combines the folds with the two sides' moments. Formulas take
   the "self" side first, so asymmetric measures (signed ITR) are scored for each orientation
   from the same symmetric folds.
 
@@ -139,32 +139,24 @@ def folds_for(measures) -> list[str]:
 
 def pair_folds(left: str, right: str, folds: list[str], quasi_exponent: float = QUASI_EXPONENT,
                quasi_half_range: float = QUASI_HALF_RANGE) -> Column:
-    """One aggregate pass over zipped arrays of the struct columns ``left`` and ``right``,
-    returning a struct with the requested fold values."""
-    arrays = sorted({_FOLDS[f][0] for f in folds})
-    extra = quasi_exponent != 1.0
-    zipped = F.arrays_zip(
-        *[F.col(f"{left}.{a}").alias(f"a_{a}") for a in arrays],
-        *[F.col(f"{right}.{a}").alias(f"b_{a}") for a in arrays],
-    )
-    init_fields = [F.lit(0.0).alias(f) for f in folds]
-    if extra:
-        init_fields.append(F.lit(0.0).alias("quasi_pow"))
-    init = F.struct(*init_fields)
-
-    def step(acc: Column, e: Column) -> Column:
-        fields = []
-        for f in folds:
-            arr, fn, kind = _FOLDS[f]
-            term = fn(e[f"a_{arr}"], e[f"b_{arr}"])
-            fields.append((F.greatest(acc[f], term) if kind == "max" else acc[f] + term).alias(f))
-        if extra:
-            fields.append(
-                (acc["quasi_pow"] + F.pow(F.abs(e["a_ratings"] - e["b_ratings"]) / quasi_half_range, quasi_exponent)).alias("quasi_pow")
-            )
-        return F.struct(*fields)
-
-    return F.aggregate(zipped, init, step)
+    """Struct of the requested fold values for the struct columns ``left`` and ``right``.
+
+    Each fold is one ``zip_with`` of the two primitive arrays reduced by ``aggregate`` (or
+    ``array_max``); this avoids building a struct per element and is about twice as fast as
+    folding over ``arrays_zip``."""
+    fields = []
+    for f in folds:
+        arr, fn, kind = _FOLDS[f]
+        terms = F.zip_with(F.col(f"{left}.{arr}"), F.col(f"{right}.{arr}"), fn)
+        value = F.array_max(terms) if kind == "max" else F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
+        fields.append(value.alias(f))
+    if quasi_exponent != 1.0:
+        terms = F.zip_with(
+            F.col(f"{left}.ratings"), F.col(f"{right}.ratings"),
+            lambda a, b: F.pow(F.abs(a - b) / F.lit(quasi_half_range), F.lit(quasi_exponent)),
+        )
+        fields.append(F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x).alias("quasi_pow"))
+    return F.struct(*fields)
 
 
 def _div(a: Column, b: Column) -> Column:
