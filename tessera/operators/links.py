@@ -4,11 +4,14 @@ Pages ``(fetch_id, url, html, version, ...)`` are matched to the school sheet on
 url (the sheet row with the largest ``sheet_order`` wins), their anchors are extracted with
 JVM-side regular expressions, filtered, and turned into one record per kept link.
 
-Scale notes: anchor extraction is a narrow per-row projection over the page table; the
-sheet side is reduced to one row per url (partial ``max_by``) before the join, so a url listed
-many times never fans out. Exact copies of a fetch are removed by ``fetch_id`` at page level,
-after pages without kept links or without a sheet match are dropped, so each page crosses the
-shuffle once and the per-link records are produced after it by a narrow ``explode``.
+Scale notes: the sheet side is reduced to one row per url (partial ``max_by``) before the
+join, so a url listed many times never fans out. Pages are matched and exact copies removed by
+``fetch_id`` first, so each distinct matched page crosses the shuffle once and the
+regular-expression work runs once per distinct page, after the shuffle, in a narrow projection.
+Pages without kept links drop out after the ``explode_outer`` that produces the per-link
+records. No filter may sit on the extracted array itself: the optimizer would push it (or,
+for a plain ``explode``, the ``size > 0`` filter it infers) below the projection and run the
+extraction twice.
 """
 
 from __future__ import annotations
@@ -41,9 +44,9 @@ def seeds_by_url(sheet: DataFrame) -> DataFrame:
 
 def page_anchors(pages: DataFrame) -> DataFrame:
     """``(fetch_id, position, text, href)`` for every anchor of every distinct fetch."""
-    a = pages.select("fetch_id", H.anchors(F.col("html")).alias("_as")).where(F.size("_as") > 0)
-    a = a.dropDuplicates(["fetch_id"])
-    return a.select("fetch_id", F.explode("_as").alias("_a")).select("fetch_id", "_a.position", "_a.text", "_a.href")
+    distinct = pages.select("fetch_id", "html").where(F.length("html") > 0).dropDuplicates(["fetch_id"])
+    a = distinct.select("fetch_id", F.explode_outer(H.anchors(F.col("html"))).alias("_a")).where(F.col("_a").isNotNull())
+    return a.select("fetch_id", "_a.position", "_a.text", "_a.href")
 
 
 def unmatched_pages(pages: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -58,14 +61,15 @@ def unmatched_pages(pages: DataFrame, sheet: DataFrame) -> DataFrame:
 
 def matched_pages(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS,
                   dedupe: bool = True) -> DataFrame:
-    """Pages with at least one kept link (``_links``) joined to their seed; one row per fetch."""
+    """Pages joined to their seed, one row per fetch when ``dedupe``, with ``_links``: the kept
+    links of the page (possibly empty)."""
     seeds = seeds_by_url(sheet)
-    kept = pages.select(
-        "fetch_id", "url", "version", "html",
-        F.filter(H.anchors(F.col("html")), lambda a: H.keep_link(a["text"], a["href"], char_class)).alias("_links"),
-    ).where(F.size("_links") > 0)
-    matched = kept.join(seeds, kept.url == seeds._seed_url, "inner").drop("_seed_url")
-    return matched.dropDuplicates(["fetch_id"]) if dedupe else matched
+    p = pages.select("fetch_id", "url", "version", "html").where(F.length("html") > 0)
+    matched = p.join(seeds, p.url == seeds._seed_url, "inner").drop("_seed_url")
+    if dedupe:
+        matched = matched.dropDuplicates(["fetch_id"])
+    keep = F.filter(H.anchors(F.col("html")), lambda a: H.keep_link(a["text"], a["href"], char_class))
+    return matched.withColumn("_links", keep)
 
 
 def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS, resolve: bool = False,
@@ -79,8 +83,8 @@ def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_
     matched = matched_pages(pages, sheet, char_class=char_class, dedupe=dedupe)
     rec = matched.select(
         "fetch_id", "version", "url", "html", "school_id", "name", "belong", "location", "level", "type",
-        F.explode("_links").alias("_l"),
-    )
+        F.explode_outer("_links").alias("_l"),
+    ).where(F.col("_l").isNotNull())
     target = H.resolve_url(F.col("url"), F.col("_l.href")) if resolve else H.concat_url(F.col("url"), F.col("_l.href"))
     out = rec.select(
         "fetch_id",

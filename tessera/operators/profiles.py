@@ -44,7 +44,8 @@ def page_cells(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CL
             a["position"].alias("ord"),
         ),
     )
-    cells = matched.select("school_id", "version", "fetch_id", F.explode(F.concat(F.array(*base), links)).alias("_c"))
+    written = F.when(F.size("_links") > 0, F.concat(F.array(*base), links))
+    cells = matched.select("school_id", "version", "fetch_id", F.explode(written).alias("_c"))
     return cells.where(F.col("_c.value").isNotNull()).select(
         F.col("school_id").alias("row_key"),
         F.col("_c.family").alias("family"),
