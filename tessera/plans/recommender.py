@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +27,20 @@ DEFAULT_K = 20
 
 
 class Recommender:
-    """Shared, lazily built frames of one recommender run."""
+    """Shared, lazily built frames of one recommender run.
 
-    def __init__(self, spark: SparkSession, root: str, *, persist: bool = False):
+    The rating vectors, baskets and neighbour lists feed several branches of one plan; they
+    are small (one row per entity, per offered category, per kept neighbour) and persisted
+    (memory, spilling to disk) so every branch reads them once instead of re-deriving them
+    from the sources with branch-specific pushed filters."""
+
+    def __init__(self, spark: SparkSession, root: str, *, persist: bool = True):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.persist = persist
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist() if self.persist else df
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
 
     @cached_property
     def vectors(self) -> DataFrame:
