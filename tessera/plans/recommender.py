@@ -21,6 +21,7 @@ from tessera.operators import ratings as R
 from tessera.operators import recommend as C
 from tessera.operators import rules as A
 from tessera.operators import similarity as S
+from tessera.operators import tile_kernel as T
 from tessera.sources.tables import Tables
 
 DEFAULT_K = 20
@@ -34,10 +35,11 @@ class Recommender:
     (memory, spilling to disk) so every branch reads them once instead of re-deriving them
     from the sources with branch-specific pushed filters."""
 
-    def __init__(self, spark: SparkSession, root: str, *, persist: bool = True):
+    def __init__(self, spark: SparkSession, root: str, *, persist: bool = True, method: str = "tiles"):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.persist = persist
+        self.method = method
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
@@ -75,11 +77,30 @@ class Recommender:
     def scores(self, measure: str, params: dict | None = None) -> DataFrame:
         return S.pairwise_similarity(self.vectors, measure, entity_count=self.entity_count, params=params)
 
+    def neighbour_lists(self, measures, k: int, method: str | None = None) -> DataFrame:
+        """``(measure, school_id, rank, neighbour_id, sim)`` for several measures.
+
+        ``method="tiles"`` (default) scores each tile with NumPy and forwards only in-tile
+        top-k rows; ``method="expressions"`` scores pairs with Spark array expressions and
+        cuts with the window alone. Both give the same lists."""
+        method = method or self.method
+        measures = list(measures)
+        if method == "tiles":
+            blocks = S.block_count(self.spark, self.entity_count)
+            return T.neighbours_by_tiles(self.vectors, measures, k, blocks=blocks)
+        if method == "expressions":
+            scores = S.scores_all_measures(self.vectors, measures, entity_count=self.entity_count)
+            return N.top_k(scores, k, group_cols=("measure", "school_id")).select(
+                "measure", "school_id", "rank", "neighbour_id", "sim"
+            )
+        raise ValueError(f"method must be 'tiles' or 'expressions', not {method!r}")
+
     def neighbours(self, measure: str = "ier", k: int = DEFAULT_K) -> DataFrame:
         key = (measure, k)
         cache = self.__dict__.setdefault("_nb", {})
         if key not in cache:
-            cache[key] = self._keep(N.top_k(self.scores(measure), k))
+            lists = self.neighbour_lists([measure], k).drop("measure")
+            cache[key] = self._keep(lists)
         return cache[key]
 
     @cached_property
@@ -185,11 +206,7 @@ def neighbours_cut_from_wide(spark: SparkSession, root: str, k: int = 10) -> Dat
 
 def neighbours_all_measures(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Top-k lists under all eleven measures from one pass of pair folds."""
-    rec = Recommender(spark, root)
-    scores = S.scores_all_measures(rec.vectors, M.MEASURE_NAMES, entity_count=rec.entity_count)
-    return N.top_k(scores, k, group_cols=("measure", "school_id")).select(
-        "measure", "school_id", "rank", "neighbour_id", "sim"
-    )
+    return Recommender(spark, root).neighbour_lists(M.MEASURE_NAMES, k)
 
 
 def named_neighbours(spark: SparkSession, root: str) -> DataFrame:
@@ -371,8 +388,7 @@ def measure_evaluation(spark: SparkSession, root: str, ks=E.EVAL_KS) -> DataFram
     rec = Recommender(spark, root)
     measures = list(E.METHOD_LABELS)
     prepared = M.prepare_entities(rec.vectors, measures)
-    scores = S.scores_all_measures(rec.vectors, measures, entity_count=rec.entity_count)
-    nb = N.top_k(scores, max(ks), group_cols=("measure", "school_id"))
+    nb = rec.neighbour_lists(measures, max(ks))
     per = E.grid_entity_metrics(prepared, nb, ks=ks, measure_col="measure", measures=measures)
     avg = E.macro_average(per, ["measure", "k"])
     label = F.create_map(*[x for m, lab in E.METHOD_LABELS.items() for x in (F.lit(m), F.lit(lab))])

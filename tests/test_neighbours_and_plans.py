@@ -91,11 +91,25 @@ def test_top_k_trims_before_shuffle(spark):
 
 
 @pytest.mark.parametrize("job", [R.school_major_recommendations, R.measure_evaluation, R.neighbours_all_measures,
-                                 HV.harvest_links, HV.profile_upsert])
-def test_no_python_in_row_path(spark, job):
+                                 R.ier_similarity, R.college_major_rating, R.major_rules, HV.harvest_links,
+                                 HV.profile_upsert])
+def test_no_row_at_a_time_python(spark, job):
+    """Python runs only as the per-tile NumPy kernel of neighbour search, never per row."""
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-    for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
+    if job in (R.ier_similarity, R.college_major_rating, R.major_rules, HV.harvest_links, HV.profile_upsert):
+        assert "FlatMapCoGroupsInPandas" not in plan
+
+
+@pytest.mark.parametrize("k", [3, 50])
+def test_tile_kernel_equals_expressions(spark, k):
+    rec = R.Recommender(spark, data_dir("sf0.01"))
+    measures = list(M.MEASURE_NAMES) + ["itr_symmetric"]
+    a = {(r.measure, r.school_id, r.rank): (r.neighbour_id, r.sim) for r in rec.neighbour_lists(measures, k, "tiles").collect()}
+    b = {(r.measure, r.school_id, r.rank): (r.neighbour_id, r.sim) for r in rec.neighbour_lists(measures, k, "expressions").collect()}
+    assert a.keys() == b.keys()
+    assert all(a[x][0] == b[x][0] and a[x][1] == pytest.approx(b[x][1], abs=1e-12) for x in b)
 
 
 def test_scan_prunes_columns(spark):
