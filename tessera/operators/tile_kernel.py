@@ -1,4 +1,4 @@
-"""Per-tile neighbour search with NumPy, for top-k lists over many entities.
+"""Per-tile pair scoring with NumPy: neighbour top-k lists and all-pairs similarity tables.
 
 Spark does the distribution: entities are hashed into blocks, every unordered block pair is
 a tile, the two sides of each tile are cogrouped on the tile key, and the global top-k per
@@ -6,6 +6,7 @@ entity is a ``row_number`` window over the tiles' outputs. Inside a task the til
 dense matrices (matrix products for dot products, chunked broadcasting for distances), and only
 each entity's best ``k`` neighbours within the tile leave the task, in both orientations, so
 the shuffle after the tiles carries ``entities * (blocks + 1) * k`` rows instead of all pairs.
+For an all-pairs table (``k=None``) every ordered pair leaves its tile once.
 
 Scores follow the same formulas as ``tessera.functions.measures`` (undefined values are NaN
 here and never become neighbours); ordering is the same total order -- score rounded to 12
@@ -116,7 +117,17 @@ def _best(scores: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, k: int,
     return pd.DataFrame({"measure": measure, "school_id": rows, "other_id": col_ids[order][keep], "sim": picked[keep]})
 
 
-def tile_top_k(left: pd.DataFrame, right: pd.DataFrame, measures, folds, k: int, cols, params: dict) -> pd.DataFrame:
+def _all(scores: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, keep: np.ndarray, measure: str) -> pd.DataFrame:
+    """Every kept (row, column) pair with its score; undefined scores stay NaN."""
+    rows = np.broadcast_to(row_ids[:, None], scores.shape)[keep]
+    cols = np.broadcast_to(col_ids[None, :], scores.shape)[keep]
+    sc = np.where(np.isfinite(scores), scores, np.nan)[keep]
+    return pd.DataFrame({"measure": measure, "school_id": rows, "other_id": cols, "sim": sc})
+
+
+def tile_top_k(left: pd.DataFrame, right: pd.DataFrame, measures, folds, k: int | None, cols, params: dict) -> pd.DataFrame:
+    """Scores of one tile: each entity's k best neighbours per measure, or every pair when
+    ``k`` is None."""
     if left.empty or right.empty:
         return pd.DataFrame({"measure": [], "school_id": [], "other_id": [], "sim": []})
     a, b = _side(left, cols), _side(right, cols)
@@ -129,16 +140,23 @@ def tile_top_k(left: pd.DataFrame, right: pd.DataFrame, measures, folds, k: int,
     ft = {kk: v.T for kk, v in f.items()}
     out = []
     for m in measures:
-        s_ab = np.where(same, np.nan, _score(m, a, b, f, params))
-        out.append(_best(s_ab, a["id"], b["id"], k, m))
+        s_ab = _score(m, a, b, f, params)
+        if k is None:
+            out.append(_all(s_ab, a["id"], b["id"], ~same, m))
+        else:
+            out.append(_best(np.where(same, np.nan, s_ab), a["id"], b["id"], k, m))
         if not diagonal:
             s_ba = _score(m, b, a, ft, params)
-            out.append(_best(s_ba, b["id"], a["id"], k, m))
+            if k is None:
+                out.append(_all(s_ba, b["id"], a["id"], np.ones(s_ba.shape, dtype=bool), m))
+            else:
+                out.append(_best(s_ba, b["id"], a["id"], k, m))
     return pd.concat(out, ignore_index=True)
 
 
-def neighbours_by_tiles(vectors: DataFrame, measures, k: int, *, blocks: int, params: dict | None = None) -> DataFrame:
-    """``(measure, school_id, rank, neighbour_id, sim)``: top-k per measure and entity."""
+def scored_tiles(vectors: DataFrame, measures, k: int | None, *, blocks: int, params: dict | None = None) -> DataFrame:
+    """``(measure, school_id, other_id, sim)`` rows leaving the tiles: each entity's in-tile
+    top k, or every ordered pair of distinct entities when ``k`` is None."""
     if (params or {}).get("quasi_exponent", M.QUASI_EXPONENT) != 1.0:
         raise ValueError("tile scoring supports the quasi exponent 1 only")
     params = {"quasi_half_range": M.QUASI_HALF_RANGE, "alpha": M.IPWR_ALPHA, "beta": M.IPWR_BETA, **(params or {})}
@@ -162,5 +180,17 @@ def neighbours_by_tiles(vectors: DataFrame, measures, k: int, *, blocks: int, pa
         rp = rp.rename(columns=lambda c: c[2:] if c.startswith("r_") else c)
         return tile_top_k(lp, rp, measures, folds, k, cols, params)
 
-    scored = left.groupBy("_lb", "_rb").cogroup(right.groupBy("_lb", "_rb")).applyInPandas(kernel, OUT_SCHEMA)
+    return left.groupBy("_lb", "_rb").cogroup(right.groupBy("_lb", "_rb")).applyInPandas(kernel, OUT_SCHEMA)
+
+
+def neighbours_by_tiles(vectors: DataFrame, measures, k: int, *, blocks: int, params: dict | None = None) -> DataFrame:
+    """``(measure, school_id, rank, neighbour_id, sim)``: top-k per measure and entity."""
+    scored = scored_tiles(vectors, measures, k, blocks=blocks, params=params)
     return top_k(scored, k, group_cols=("measure", "school_id")).select("measure", "school_id", "rank", "neighbour_id", "sim")
+
+
+def pairs_by_tiles(vectors: DataFrame, measure: str, *, blocks: int, params: dict | None = None) -> DataFrame:
+    """``(school_id, other_id, sim)`` for every ordered pair of distinct entities; an
+    undefined score is null."""
+    scored = scored_tiles(vectors, [measure], None, blocks=blocks, params=params)
+    return scored.select("school_id", "other_id", F.when(F.isnan("sim"), F.lit(None)).otherwise(F.col("sim")).alias("sim"))

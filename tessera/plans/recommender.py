@@ -74,7 +74,12 @@ class Recommender:
     def prepared(self, measures) -> DataFrame:
         return M.prepare_entities(self.vectors, list(measures))
 
-    def scores(self, measure: str, params: dict | None = None) -> DataFrame:
+    def scores(self, measure: str, params: dict | None = None, method: str | None = None) -> DataFrame:
+        """``(school_id, other_id, sim)`` for every ordered pair of distinct entities."""
+        method = method or self.method
+        if method == "tiles" and (params or {}).get("quasi_exponent", 1.0) == 1.0:
+            blocks = S.block_count(self.spark, self.entity_count)
+            return T.pairs_by_tiles(self.vectors, measure, blocks=blocks, params=params)
         return S.pairwise_similarity(self.vectors, measure, entity_count=self.entity_count, params=params)
 
     def neighbour_lists(self, measures, k: int, method: str | None = None) -> DataFrame:

@@ -94,11 +94,11 @@ def test_top_k_trims_before_shuffle(spark):
                                  R.ier_similarity, R.college_major_rating, R.major_rules, HV.harvest_links,
                                  HV.profile_upsert])
 def test_no_row_at_a_time_python(spark, job):
-    """Python runs only as the per-tile NumPy kernel of neighbour search, never per row."""
+    """Python runs only as the per-tile NumPy kernel of pair scoring, never per row."""
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
-    if job in (R.ier_similarity, R.college_major_rating, R.major_rules, HV.harvest_links, HV.profile_upsert):
+    if job in (R.college_major_rating, R.major_rules, HV.harvest_links, HV.profile_upsert):
         assert "FlatMapCoGroupsInPandas" not in plan
 
 
@@ -139,3 +139,15 @@ def test_recommended_items_are_offered(spark):
     for r in rec.recommendations_structured().limit(300).collect():
         for n in r.neighbours:
             assert set(n.items) <= baskets.get((n.neighbour_id, r.class_id), set())
+
+
+@pytest.mark.parametrize("measure", list(M.MEASURE_NAMES) + ["itr_symmetric"])
+def test_tile_pairs_equal_expressions(spark, measure):
+    rec = R.Recommender(spark, data_dir("odd"))
+    a = {(r.school_id, r.other_id): r.sim for r in rec.scores(measure, method="tiles").collect()}
+    b = {(r.school_id, r.other_id): r.sim for r in rec.scores(measure, method="expressions").collect()}
+    assert a.keys() == b.keys()
+    for key, v in b.items():
+        assert (a[key] is None) == (v is None), key
+        if v is not None:
+            assert a[key] == pytest.approx(v, abs=1e-12)
