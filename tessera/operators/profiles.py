@@ -9,10 +9,14 @@ merge is idempotent, commutative and indifferent to replays or late arrivals.
 
 Scale notes: cell generation is narrow (an ``explode`` per matched page); the merge is one
 partial-aggregated ``max_by`` keyed by the cell, so even a hot row key is split by qualifier.
+``merge_pages`` keeps page HTML out of that shuffle: the ``base_info:html`` candidates carry no
+value, and the winning pages' HTML is fetched afterwards with a semi-join against a
+size-checked broadcast of the winning fetch ids, so the page corpus is scanned, not shuffled.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +29,14 @@ BASE_QUALIFIERS = ("name", "url", "html", "belong", "location", "level", "type")
 CELL_KEY = ("row_key", "family", "qualifier")
 
 
-def page_cells(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS) -> DataFrame:
+def page_cells(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS,
+               defer_html: bool = False) -> DataFrame:
     """Candidate cells written by pages: ``(row_key, family, qualifier, value, version,
-    fetch_id, ord)``; pages without a kept link or without a school code write nothing."""
+    fetch_id, ord)``; pages without a kept link or without a school code write nothing. With
+    ``defer_html`` the ``base_info:html`` cell is written without its value."""
     matched = matched_pages(pages, sheet, char_class=char_class, dedupe=False).where(F.col("school_id").isNotNull())
-    base_values = {"name": F.col("name"), "url": F.col("url"), "html": F.col("html"), "belong": F.col("belong"),
+    html = F.lit(None).cast("string") if defer_html else F.col("html")
+    base_values = {"name": F.col("name"), "url": F.col("url"), "html": html, "belong": F.col("belong"),
                    "location": F.col("location"), "level": F.col("level"), "type": F.col("type")}
     base = [
         F.struct(F.lit(BASE_FAMILY).alias("family"), F.lit(q).alias("qualifier"), base_values[q].alias("value"), F.lit(0).alias("ord"))
@@ -46,7 +53,8 @@ def page_cells(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CL
     )
     written = F.when(F.size("_links") > 0, F.concat(F.array(*base), links))
     cells = matched.select("school_id", "version", "fetch_id", F.explode(written).alias("_c"))
-    return cells.where(F.col("_c.value").isNotNull()).select(
+    deferred = (F.col("_c.family") == BASE_FAMILY) & (F.col("_c.qualifier") == "html") if defer_html else F.lit(False)
+    return cells.where(F.col("_c.value").isNotNull() | deferred).select(
         F.col("school_id").alias("row_key"),
         F.col("_c.family").alias("family"),
         F.col("_c.qualifier").alias("qualifier"),
@@ -86,6 +94,29 @@ def upsert(existing: DataFrame, new_cells: DataFrame) -> DataFrame:
     return resolve(candidates(existing, new_cells))
 
 
+def merge_pages(existing: DataFrame, pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS) -> DataFrame:
+    """``upsert(existing, page_cells(pages, sheet))`` without shuffling page HTML."""
+    from tessera.sources.sizing import bounded_broadcast
+
+    cands = candidates(existing, page_cells(pages, sheet, char_class=char_class, defer_html=True))
+    won = cands.groupBy(*CELL_KEY).agg(F.max_by(F.struct("value", "version", "_rk"), F.col("_rk")).alias("_w"))
+    won = won.select(*CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version"),
+                     F.col("_w._rk.src").alias("_src"), F.col("_w._rk.fetch_id").alias("_fid"))
+    # Read three times (size check, winners, fill): computed once, spilling to disk if large.
+    won = won.persist(StorageLevel.MEMORY_AND_DISK)
+    is_page_html = (F.col("family") == BASE_FAMILY) & (F.col("qualifier") == "html") & (F.col("_src") == 1)
+    winners = won.where(is_page_html).select(F.col("_fid").alias("fetch_id")).distinct()
+    bodies = (
+        pages.select("fetch_id", "html")
+        .join(bounded_broadcast(winners), "fetch_id", "left_semi")
+        .dropDuplicates(["fetch_id"])
+        .withColumnRenamed("fetch_id", "_fid")
+    )
+    filled = won.join(bodies, "_fid", "left")
+    value = F.when(is_page_html, F.col("html")).otherwise(F.col("value"))
+    return filled.select(*CELL_KEY, value.alias("value"), "version")
+
+
 def profile_rows(cells: DataFrame) -> DataFrame:
     """One row per key: base attributes as fields, links as a map, the latest version."""
     base = [

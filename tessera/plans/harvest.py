@@ -38,7 +38,7 @@ def unmatched_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def merged_cells(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return P.upsert(t.profile_cells, P.page_cells(t.home_pages, t.school_sheet))
+    return P.merge_pages(t.profile_cells, t.home_pages, t.school_sheet)
 
 
 def profile_upsert(spark: SparkSession, root: str) -> DataFrame:
