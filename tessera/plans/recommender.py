@@ -307,7 +307,7 @@ def school_recommendations_by_name(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- on-demand neighbours
 
 
-def _request_checks(rec: Recommender) -> DataFrame:
+def _request_validity(rec: Recommender) -> DataFrame:
     req = rec.tables.similarity_requests
     graded = rec.vectors.select(F.col("school_id").alias("_sid"), F.lit(True).alias("_graded"))
     r = req.join(graded, req.school_id == graded._sid, "left")
@@ -321,14 +321,14 @@ def _request_checks(rec: Recommender) -> DataFrame:
 
 def rejected_similarity_requests(spark: SparkSession, root: str) -> DataFrame:
     rec = Recommender(spark, root)
-    return _request_checks(rec).where(F.col("reason").isNotNull()).select("request_id", "reason")
+    return _request_validity(rec).where(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
 def requested_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Answer valid requests: the requesting entity is scored against every graded entity under
     the requested measure (only requesting entities are paired), then cut to the asked k."""
     rec = Recommender(spark, root)
-    valid = _request_checks(rec).where(F.col("reason").isNull()).select("request_id", "school_id", "measure", "k")
+    valid = _request_validity(rec).where(F.col("reason").isNull()).select("request_id", "school_id", "measure", "k")
     prepared = M.prepare_entities(rec.vectors, M.MEASURE_NAMES)
     cols = [c for c in M.prepared_columns(M.MEASURE_NAMES) if c in prepared.columns]
     body = F.struct(F.col("school_id").alias("id"), *[F.col(c) for c in cols])
