@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, packing, token_counts
+from tessera.llm import bpe, fingerprints, license_scan, packing, simhash, token_counts
 from tessera.sources.tables import read_table
 
 ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
@@ -34,3 +34,28 @@ def token_limits(spark: SparkSession, folder: str) -> DataFrame:
     """For every context limit that occurs as a document's length: documents and tokens kept."""
     ranks = bpe.read_ranks(bpe.default_ranks(ENGLISH_RANKS))
     return token_counts.token_limits(read_table(spark, folder, "documents"), ranks)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document, with their places."""
+    return license_scan.scan(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), size=4, max_bits=4)
+    return found.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its half-edited text, and how alike they are."""
+    found = fingerprints.edited_likeness(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("lanes")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_lanes")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
