@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, fingerprints, license_scan, packing, simhash, token_counts
+from tessera.llm import bpe, fingerprints, license_scan, packing, simhash, token_counts, topk_search
 from tessera.sources.tables import read_table
 
 ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
@@ -59,3 +59,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, by integer inner product, of every vector whose id divides by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return topk_search.search(vectors.where("vec_id % 50 = 0"), vectors, k=5, scale=256.0)
