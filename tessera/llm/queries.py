@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, fingerprints, license_scan, packing, simhash, token_counts, topk_search
+from tessera.llm import bpe, fingerprints, language_id, license_scan, packing, simhash, token_counts, topk_search
 from tessera.sources.tables import read_table
 
 ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
@@ -65,3 +65,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches, by integer inner product, of every vector whose id divides by 50."""
     vectors = read_table(spark, folder, "embeddings")
     return topk_search.search(vectors.where("vec_id % 50 = 0"), vectors, k=5, scale=256.0)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a third of the documents is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.train(docs.where(~held_out))
+    found = docs.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language_id.predict(F.col("text"), model).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
