@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, fingerprints, language_id, license_scan, packing, simhash, token_counts, topk_search
+from tessera.llm import bpe, fingerprints, language_id, license_scan, packing, pii, simhash, token_counts, topk_search
 from tessera.sources.tables import read_table
 
 ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
@@ -76,3 +76,17 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language_id.predict(F.col("text"), model).alias("found")
     )
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind of what fixed patterns find, and all places."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", pii.spans(F.col("text"), pii.train(docs)).alias("found"))
+    by_pattern = F.filter("found", lambda s: ~s["added"])
+    count = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, pii.KINDS),
+        F.sha2(pii.listed(by_pattern), 256).alias("base_sha256"),
+        pii.listed(F.col("found")).alias("spans"),
+        F.size(F.filter("found", lambda s: s["added"])).cast("long").alias("n_added"),
+    )
