@@ -5,6 +5,8 @@ published table); ``mode="overwrite"`` replaces it. Paths follow ``tables.table_
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.tables import table_path
@@ -41,3 +43,15 @@ def snapshot(df: DataFrame) -> DataFrame:
 
 def spark_checkpoint_dir(df: DataFrame) -> str | None:
     return checkpoint_root(df.sparkSession)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table in the session's shared checkpoint folder, and read
+    back. Like ``snapshot`` it survives lost executors, in much less space; the table stays until
+    the checkpoint folder is cleared."""
+    root = spark_checkpoint_dir(df)
+    if root is None:
+        raise RuntimeError("saved needs spark.checkpoint.dir (or SparkContext.setCheckpointDir)")
+    path = f"{root.rstrip('/')}/saved-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
