@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, fingerprints, language_id, license_scan, packing, pii, simhash, token_counts, topk_search
+from tessera.llm import bpe, fingerprints, language_id, license_scan, packing, pii, simhash, suffix_dedup, token_counts, topk_search
 from tessera.sources.tables import read_table
 
 ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
@@ -90,3 +90,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         pii.listed(F.col("found")).alias("spans"),
         F.size(F.filter("found", lambda s: s["added"])).cast("long").alias("n_added"),
     )
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the bytes of 100-byte strings that stood earlier."""
+    found = suffix_dedup.without_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
