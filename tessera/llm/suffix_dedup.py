@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.bwt import repeated_intervals
@@ -227,28 +227,54 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     return whole.unionByName(partly)
 
 
+def _cut_out(values: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    """Each value without the places from ``starts`` to ``ends`` (null for none)."""
+    rows = []
+    for value, begin, end in zip(values, starts, ends, strict=True):
+        parts, reached, spans, left = [], 0, 0, -1
+        for a, b in sorted(zip(begin, end, strict=True)) if begin is not None else ():
+            if a > left:
+                spans += 1
+                parts.append(value[reached:a])
+            left = reached = max(left, b)
+        kept = b"".join([*parts, value[reached:]])
+        rows.append((len(value) - len(kept), spans, kept))
+    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
+
+
+def _whole_characters(values: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without characters that are not complete."""
+    return pd.Series([v.decode("utf-8", "ignore") for v in values], dtype=object)
+
+
+def _cut(value: Column) -> Column:
+    return F.pandas_udf(_cut_out, "n_removed long, n_spans long, kept binary")(value, "starts", "ends")
+
+
+def _by_document(texts: DataFrame) -> DataFrame:
+    return repeated_places(texts).groupBy(F.col("doc_id").alias("of")).agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
+    )
+
+
+def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"))
+
+
 def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans`` (unbroken stretches removed) and ``kept`` (the other
     bytes, joined), one row per row of ``docs``."""
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"))
-    places = repeated_places(texts).groupBy(F.col("doc_id").alias("of")).agg(
-        F.collect_list(F.col("start")).alias("starts"), F.collect_list(F.col("end")).alias("ends")
-    )
-
-    @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def cut_out(values: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, begin, end in zip(values, starts, ends, strict=True):
-            parts, reached, spans, left = [], 0, 0, -1
-            for a, b in sorted(zip(begin, end, strict=True)) if begin is not None else ():
-                if a > left:
-                    spans += 1
-                    parts.append(value[reached:a])
-                left = reached = max(left, b)
-            kept = b"".join([*parts, value[reached:]])
-            rows.append((len(value) - len(kept), spans, kept))
-        return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
-
-    joined = texts.join(places, F.col("doc_id") == F.col("of"), "left")
-    out = joined.select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), cut_out("bytes", "starts", "ends").alias("cut"))
+    texts = _texts(docs, doc_id, text)
+    joined = texts.join(_by_document(texts), F.col("doc_id") == F.col("of"), "left")
+    out = joined.select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), _cut(F.col("bytes")).alias("cut"))
     return out.select("doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")
+
+
+def cut(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with what is left of each text in its place. Characters of which a part went go."""
+    places = _by_document(_texts(docs, doc_id, text))
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(places, F.col("row")[doc_id] == F.col("of"), "left")
+    value = F.coalesce(F.col("row")[text], F.lit("")).cast("binary")
+    left = F.pandas_udf(_whole_characters, "string")(_cut(value)["kept"])
+    return joined.select(*(left.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
