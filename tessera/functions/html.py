@@ -1,108 +1,87 @@
-"""HTML anchor extraction and URL handling as Spark Column expressions (JVM regular
-expressions, no Python in the row path).
-
-Anchors are the ``a`` elements with an ``href`` attribute, in document order, after comments,
-``<script>`` and ``<style>`` content are removed. Tag and attribute names match in any case;
-attribute values are in double or single quotes. An anchor's content runs to its ``</a>``, to
-the next ``<a`` (which implicitly closes it) or to the end of the page. Its text is the first
-direct text node: child elements are removed innermost first (up to ``NESTING`` levels), void
-elements and remaining tags split text nodes, and the first non-empty piece is kept untrimmed.
-Character references listed in ``ENTITIES`` are decoded; other references stay as written.
-"""
+"""Hyperlinks of HTML pages, and URL handling.
+
+A page is cut into comments, tags and text in one pass from left to right. Its anchors are the ``a``
+elements with an ``href`` attribute, in document order; what stands in comments, scripts, styles,
+titles and text areas is no markup. An anchor runs to its ``</a>``, to the next ``<a`` (which closes
+it) or to the end of the page, and its text is its first direct text node: text inside child
+elements, however deep, does not count. All named and numeric character references are decoded.
+
+Pages go through Arrow to a pandas UDF: the list of named references and the nesting of elements are
+beyond the built-in expressions. Everything else here is made of those."""
 
 from __future__ import annotations
 
+import html as references
+import re
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Removed before anchors are searched: comments, script and style bodies (unterminated ones run
-# to the end of the page).
-COMMENT = r"(?s)<!--.*?(?:-->|$)"
-RAW_TEXT = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)"
-
-# An anchor start tag and its content (runs of text and of tags other than an anchor's start or
-# end tag, written as an unrolled loop so matching is linear in the page length).
-ANCHOR = r"(?is)<a((?:\s[^>]*)?)>([^<]*(?:<(?!/a\s*>|a[\s>])[^<]*)*)"
-ANCHOR_START = r"(?is)^<a((?:\s[^>]*)?)>"
-HREF_PRESENT = r"(?is)(?:^|\s)href\s*=\s*[\"']"
-HREF_VALUE = r"(?is)(?:^|\s)href\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
-
-# Elements that never have content.
-VOID_TAG = r"(?i)<(?:area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr)\b[^>]*>"
-INNERMOST_ELEMENT = r"(?is)<([a-z][a-z0-9]*)\b[^>]*>[^<]*</\1\s*>"
-ANY_TAG = r"(?s)<[^>]*>"
-NESTING = 6
-SPLIT = "\u0001"
-
-# Named character references decoded in link text and hrefs ('&amp;' last, so '&amp;gt;'
-# decodes to '&gt;').
-ENTITIES = (
-    ("&nbsp;", "\u00a0"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&#39;", "'"),
-    ("&#34;", '"'),
-    ("&#160;", "\u00a0"),
-    ("&amp;", "&"),
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
+_TOKEN = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(?P<raw>script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}(?:>|\Z).*?(?:</(?P=raw)(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|</(?P<end>[a-z][^\s/>]*+)[^>]*+(?:>|\Z)"
+    rf"|<(?P<start>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)",
+    re.IGNORECASE | re.DOTALL,
 )
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'][^\s]*+)?))?""")
+# In attribute values a name without semicolon is no reference if a letter, digit or "=" follows.
+_REFERENCE = re.compile(r"&(?:#(?:[0-9]++|x[0-9a-f]++);?|[a-z][a-z0-9]*+(?:;|(?![=a-z0-9])))", re.IGNORECASE)
+#: Elements that never have content.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Han ideographs: link texts holding one of these are kept.
 CJK_CLASS = "[一-鿿]"
 
 
-def decode_entities(c: Column) -> Column:
-    out = c
-    for ref, ch in ENTITIES:
-        out = F.replace(out, F.lit(ref), F.lit(ch))
-    return out
-
-
-def strip_inert(html: Column) -> Column:
-    """The page without comments and raw-text (script, style) bodies."""
-    return F.regexp_replace(F.regexp_replace(html, F.lit(COMMENT), F.lit("")), F.lit(RAW_TEXT), F.lit(""))
-
+def _href(attributes: str) -> str | None:
+    for m in _ATTRIBUTE.finditer(attributes):
+        if m[1].lower() == "href":
+            return _REFERENCE.sub(lambda r: references.unescape(r[0]), m[2] or m[3] or m[4] or "")
+    return None
+
+
+def page_anchors(page: str) -> list[dict]:
+    """``position`` (from 1), ``text`` (or None) and ``href`` of a page's anchors."""
+    found: list[dict] = []
+    anchor, inside, open_count, reached = None, [], Counter(), 0
+
+    def read(text: str) -> None:
+        if anchor is not None and not inside and anchor["text"] is None and text:
+            anchor["text"] = references.unescape(text)
+
+    for m in _TOKEN.finditer(page):
+        read(page[reached : m.start()])
+        reached = m.end()
+        start, end = (m["start"] or "").lower(), (m["end"] or "").lower()
+        if "a" in (start, end):
+            anchor, inside, open_count = None, [], Counter()
+            if start and (href := _href(m["attributes"])) is not None:
+                anchor = {"position": len(found) + 1, "text": None, "href": href}
+                found.append(anchor)
+        elif anchor is not None and start and start not in VOID:
+            inside.append(start)
+            open_count[start] += 1
+        elif anchor is not None and open_count[end]:
+            while (closed := inside.pop()) != end:
+                open_count[closed] -= 1
+            open_count[end] -= 1
+    read(page[reached:])
+    return found
 
-def first_direct_text(content: Column) -> Column:
-    """First direct text node of an element's content, or null."""
-    c = F.regexp_replace(content, F.lit(VOID_TAG), F.lit(SPLIT))
-    for _ in range(NESTING):
-        c = F.regexp_replace(c, F.lit(INNERMOST_ELEMENT), F.lit(SPLIT))
-    c = F.regexp_replace(c, F.lit(ANY_TAG), F.lit(SPLIT))
-    pieces = F.filter(F.split(c, F.lit(SPLIT)), lambda s: F.length(s) > 0)
-    return F.try_element_at(pieces, F.lit(1))
 
+def anchors(html: Column) -> Column:
+    """``array<struct<position int, text string, href string>>`` of a page's anchors; empty for null."""
 
-def raw_anchors(html: Column) -> Column:
-    """Every anchor element of the page as written (start tag and content), in order: one
-    pass of the anchor pattern over the page without comments and scripts."""
-    return F.regexp_extract_all(strip_inert(F.coalesce(html, F.lit(""))), F.lit(ANCHOR), 0)
-
+    @F.pandas_udf("array<struct<position:int,text:string,href:string>>")
+    def of(pages: pd.Series) -> pd.Series:
+        return pd.Series([page_anchors(p) for p in pages])
 
-def anchors(html: Column) -> Column:
-    """``array<struct<position int, text string, href string>>`` of a page's anchors."""
-    parts = F.transform(
-        raw_anchors(html),
-        lambda m: F.struct(
-            F.regexp_extract(m, ANCHOR_START, 1).alias("attrs"),
-            F.regexp_replace(m, F.lit(ANCHOR_START), F.lit("")).alias("body"),
-        ),
-    )
-    with_href = F.filter(parts, lambda a: F.regexp_like(a["attrs"], F.lit(HREF_PRESENT)))
-    return F.transform(
-        with_href,
-        lambda a, i: F.struct(
-            (i + 1).cast("int").alias("position"),
-            decode_entities(first_direct_text(a["body"])).alias("text"),
-            decode_entities(
-                F.concat(
-                    F.regexp_extract(a["attrs"], HREF_VALUE, 1),
-                    F.regexp_extract(a["attrs"], HREF_VALUE, 2),
-                )
-            ).alias("href"),
-        ),
-    )
+    return of(F.coalesce(html, F.lit("")))
 
 
 def keep_link(text: Column, href: Column, char_class: str = CJK_CLASS) -> Column:
@@ -118,18 +97,19 @@ def concat_url(page_url: Column, href: Column) -> Column:
 # RFC 3986 section 5: reference resolution. Parts of the base and of the reference.
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 _URI = r"^(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$"
-DOT_PASSES = 8
 
 
 def _remove_dot_segments(path: Column) -> Column:
-    p = path
-    p = F.regexp_replace(p, F.lit(r"/\.$"), F.lit("/"))
-    p = F.regexp_replace(p, F.lit(r"/\.(?=/)"), F.lit(""))
-    p = F.regexp_replace(p, F.lit(r"^\.\.?(?:/|$)"), F.lit(""))
-    for _ in range(DOT_PASSES):
-        p = F.regexp_replace(p, F.lit(r"(^|/)(?!\.\.(?:/|$))[^/]+/\.\.(?:/|$)"), F.lit("$1"))
-    p = F.regexp_replace(p, F.lit(r"^/(?:\.\./)+"), F.lit("/"))
-    return F.regexp_replace(p, F.lit(r"^/\.\.$"), F.lit("/"))
+    """A path that starts with a slash, with its ``.`` and ``..`` segments carried out."""
+    parts = F.slice(F.split(path, "/"), 2, F.greatest(F.size(F.split(path, "/")), F.lit(1)))
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part))),
+    )
+    folder = F.element_at(F.split(path, "/"), -1).isin(".", "..") & (F.size(kept) > 0)
+    return F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(folder, "/").otherwise(""))
 
 
 def resolve_url(base: Column, ref: Column) -> Column:
@@ -138,22 +118,17 @@ def resolve_url(base: Column, ref: Column) -> Column:
     b_scheme = F.regexp_extract(base, _URI, 1)
     b_auth = F.regexp_extract(base, _URI, 2)
     b_path = F.regexp_extract(base, _URI, 3)
-    b_has_query = base.rlike(r"^[^#]*\?")
-    b_query = F.regexp_extract(base, _URI, 4)
-    r_has_auth = ref.startswith("//")
-    r_path = F.regexp_extract(ref, r"^([^?#]*)", 1)
+    b_query = F.regexp_extract(base, r"^[^?#]*(\?[^#]*)", 1)
+    r_auth = F.regexp_extract(ref, r"^(//[^/?#]*)", 1)
+    r_path = F.regexp_extract(ref, r"^(?://[^/?#]*)?([^?#]*)", 1)
     r_tail = F.regexp_extract(ref, r"^[^?#]*(.*)$", 1)
-    r_has_query = r_tail.startswith("?")
-    fragment_only = F.regexp_extract(r_tail, r"^(#.*)?$", 1)
     prefix = F.concat(b_scheme, F.lit("://"), b_auth)
-    base_dir = F.regexp_extract(b_path, r"^(.*/)", 1)
-    merged = F.when((F.length(b_auth) > 0) & (F.length(b_path) == 0), F.concat(F.lit("/"), r_path)).otherwise(F.concat(base_dir, r_path))
-    base_q = F.when(b_has_query, F.concat(F.lit("?"), b_query)).otherwise(F.lit(""))
+    base_dir = F.when(F.length(b_path) == 0, "/").otherwise(F.regexp_extract(b_path, r"^(.*/)", 1))
+    own_path = F.when(F.length(r_path) > 0, _remove_dot_segments(r_path)).otherwise("")
     return (
         F.when(ref.rlike(_SCHEME), ref)
-        .when(r_has_auth, F.concat(b_scheme, F.lit(":"), ref))
-        .when(F.length(r_path) == 0,
-              F.when(r_has_query, F.concat(prefix, b_path, r_tail)).otherwise(F.concat(prefix, b_path, base_q, fragment_only)))
+        .when(ref.startswith("//"), F.concat(b_scheme, F.lit(":"), r_auth, own_path, r_tail))
+        .when(F.length(r_path) == 0, F.concat(prefix, b_path, F.when(r_tail.startswith("?"), "").otherwise(b_query), r_tail))
         .when(r_path.startswith("/"), F.concat(prefix, _remove_dot_segments(r_path), r_tail))
-        .otherwise(F.concat(prefix, _remove_dot_segments(merged), r_tail))
+        .otherwise(F.concat(prefix, _remove_dot_segments(F.concat(base_dir, r_path)), r_tail))
     )

@@ -1,18 +1,13 @@
 """Link harvesting from fetched home pages.
 
 Pages ``(fetch_id, url, html, version, ...)`` are matched to the school sheet on their exact
-url (the sheet row with the largest ``sheet_order`` wins), their anchors are extracted with
-JVM-side regular expressions, filtered, and turned into one record per kept link.
-
-Scale notes: the sheet side is reduced to one row per url (partial ``max_by``) before the
-join, so a url listed many times never fans out. Pages are matched and exact copies removed by
-``fetch_id`` first, so each distinct matched page crosses the shuffle once and the
-regular-expression work runs once per distinct page, after the shuffle, in a narrow projection.
-Pages without kept links drop out after the ``explode_outer`` that produces the per-link
-records. No filter may sit on the extracted array itself: the optimizer would push it (or,
-for a plain ``explode``, the ``size > 0`` filter it infers) below the projection and run the
-extraction twice.
-"""
+url (the sheet row with the largest ``sheet_order`` wins), their anchors are extracted, filtered,
+and turned into one record per kept link.
+
+Scale notes: anchors are extracted where a page is scanned, so only links take part in removing
+repeated deliveries and in the join with the sheet. A page's HTML is shuffled once, and only for
+records that carry it. The sheet side is reduced to one row per url (partial ``max_by``) before the
+join, so a url listed many times never fans out."""
 
 from __future__ import annotations
 
@@ -44,9 +39,8 @@ def seeds_by_url(sheet: DataFrame) -> DataFrame:
 
 def page_anchors(pages: DataFrame) -> DataFrame:
     """``(fetch_id, position, text, href)`` for every anchor of every distinct fetch."""
-    distinct = pages.select("fetch_id", "html").where(F.length("html") > 0).dropDuplicates(["fetch_id"])
-    a = distinct.select("fetch_id", F.explode_outer(H.anchors(F.col("html"))).alias("_a")).where(F.col("_a").isNotNull())
-    return a.select("fetch_id", "_a.position", "_a.text", "_a.href")
+    found = pages.where(F.length("html") > 0).select("fetch_id", F.explode(H.anchors(F.col("html"))).alias("_a"))
+    return found.select("fetch_id", "_a.position", "_a.text", "_a.href").dropDuplicates(["fetch_id", "position"])
 
 
 def unmatched_pages(pages: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -59,41 +53,46 @@ def unmatched_pages(pages: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
-def matched_pages(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS,
-                  dedupe: bool = True) -> DataFrame:
-    """Pages joined to their seed, one row per fetch when ``dedupe``, with ``_links``: the kept
-    links of the page (possibly empty)."""
-    seeds = seeds_by_url(sheet)
-    p = pages.select("fetch_id", "url", "version", "html").where(F.length("html") > 0)
-    matched = p.join(seeds, p.url == seeds._seed_url, "inner").drop("_seed_url")
+def matched_pages(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS, dedupe: bool = True,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """Pages with kept links, joined to their seed, one row per fetch when ``dedupe``. ``_links``
+    holds the links; the page itself stays behind unless ``carry`` names its column."""
+    keep = F.filter("_anchors", lambda a: H.keep_link(a["text"], a["href"], char_class))
+    p = (
+        pages.where(F.length("html") > 0)
+        .select("fetch_id", "url", "version", *carry, H.anchors(F.col("html")).alias("_anchors"))
+        .withColumn("_links", keep).drop("_anchors").where(F.size("_links") > 0)
+    )
     if dedupe:
-        matched = matched.dropDuplicates(["fetch_id"])
-    keep = F.filter(H.anchors(F.col("html")), lambda a: H.keep_link(a["text"], a["href"], char_class))
-    return matched.withColumn("_links", keep)
+        p = p.dropDuplicates(["fetch_id"])
+    return p.join(seeds_by_url(sheet), F.col("url") == F.col("_seed_url"), "inner").drop("_seed_url")
+
+
+def page_bodies(pages: DataFrame) -> DataFrame:
+    """``(fetch_id, html)``, one row per fetch."""
+    return pages.select("fetch_id", "html").dropDuplicates(["fetch_id"])
 
 
 def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS, resolve: bool = False,
-                 dedupe: bool = True) -> DataFrame:
+                 dedupe: bool = True, with_page: bool = False) -> DataFrame:
     """One record per kept link of each matched page.
 
-    Columns: fetch_id, position, version, school_id, school_name, school_url, school_html,
-    school_belong, school_location, school_level, school_type, t_text, t_url. ``resolve``
-    resolves hrefs as relative references instead of concatenating them to the page url.
-    """
-    matched = matched_pages(pages, sheet, char_class=char_class, dedupe=dedupe)
-    rec = matched.select(
-        "fetch_id", "version", "url", "html", "school_id", "name", "belong", "location", "level", "type",
-        F.explode_outer("_links").alias("_l"),
-    ).where(F.col("_l").isNotNull())
+    Columns: fetch_id, position, version, school_id, school_name, school_url, school_html (null
+    unless ``with_page``), school_belong, school_location, school_level, school_type, t_text,
+    t_url. ``resolve`` resolves hrefs as relative references instead of concatenating them to the
+    page url."""
+    rec = matched_pages(pages, sheet, char_class=char_class, dedupe=dedupe).withColumn("_l", F.explode("_links"))
+    if with_page:
+        rec = rec.join(page_bodies(pages), "fetch_id")
     target = H.resolve_url(F.col("url"), F.col("_l.href")) if resolve else H.concat_url(F.col("url"), F.col("_l.href"))
-    out = rec.select(
+    return rec.select(
         "fetch_id",
         F.col("_l.position").alias("position"),
         "version",
         "school_id",
         F.col("name").alias("school_name"),
         F.col("url").alias("school_url"),
-        F.col("html").alias("school_html"),
+        (F.col("html") if with_page else F.lit(None).cast("string")).alias("school_html"),
         F.col("belong").alias("school_belong"),
         F.col("location").alias("school_location"),
         F.col("level").alias("school_level"),
@@ -101,4 +100,3 @@ def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_
         F.col("_l.text").alias("t_text"),
         target.alias("t_url"),
     )
-    return out

@@ -9,19 +9,18 @@ merge is idempotent, commutative and indifferent to replays or late arrivals.
 
 Scale notes: cell generation is narrow (an ``explode`` per matched page); the merge is one
 partial-aggregated ``max_by`` keyed by the cell, so even a hot row key is split by qualifier.
-``merge_pages`` keeps page HTML out of that shuffle: the ``base_info:html`` candidates carry no
-value, and the winning pages' HTML is fetched afterwards with a semi-join against a
-size-checked broadcast of the winning fetch ids, so the page corpus is scanned, not shuffled.
+``merge_pages`` and ``page_change_log`` keep page HTML out of that shuffle: ``base_info:html``
+candidates carry a digest, and only the pages that won are joined in afterwards. Stored cells and
+all other cells take no part in that join.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import html as H
-from tessera.operators.links import matched_pages
+from tessera.operators.links import matched_pages, page_bodies
 
 BASE_FAMILY = "base_info"
 LINK_FAMILY = "links"
@@ -29,14 +28,17 @@ BASE_QUALIFIERS = ("name", "url", "html", "belong", "location", "level", "type")
 CELL_KEY = ("row_key", "family", "qualifier")
 
 
-def page_cells(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS,
-               defer_html: bool = False) -> DataFrame:
+def is_page() -> Column:
+    return (F.col("family") == BASE_FAMILY) & (F.col("qualifier") == "html")
+
+
+def page_cells(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS, digest: bool = False) -> DataFrame:
     """Candidate cells written by pages: ``(row_key, family, qualifier, value, version,
     fetch_id, ord)``; pages without a kept link or without a school code write nothing. With
-    ``defer_html`` the ``base_info:html`` cell is written without its value."""
-    matched = matched_pages(pages, sheet, char_class=char_class, dedupe=False).where(F.col("school_id").isNotNull())
-    html = F.lit(None).cast("string") if defer_html else F.col("html")
-    base_values = {"name": F.col("name"), "url": F.col("url"), "html": html, "belong": F.col("belong"),
+    ``digest`` the ``base_info:html`` cell holds the page's SHA-256 instead of the page."""
+    read = pages.withColumn("_page", F.sha2("html", 256) if digest else F.col("html"))
+    matched = matched_pages(read, sheet, char_class=char_class, dedupe=False, carry=("_page",)).where(F.col("school_id").isNotNull())
+    base_values = {"name": F.col("name"), "url": F.col("url"), "html": F.col("_page"), "belong": F.col("belong"),
                    "location": F.col("location"), "level": F.col("level"), "type": F.col("type")}
     base = [
         F.struct(F.lit(BASE_FAMILY).alias("family"), F.lit(q).alias("qualifier"), base_values[q].alias("value"), F.lit(0).alias("ord"))
@@ -51,10 +53,8 @@ def page_cells(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CL
             a["position"].alias("ord"),
         ),
     )
-    written = F.when(F.size("_links") > 0, F.concat(F.array(*base), links))
-    cells = matched.select("school_id", "version", "fetch_id", F.explode(written).alias("_c"))
-    deferred = (F.col("_c.family") == BASE_FAMILY) & (F.col("_c.qualifier") == "html") if defer_html else F.lit(False)
-    return cells.where(F.col("_c.value").isNotNull() | deferred).select(
+    cells = matched.select("school_id", "version", "fetch_id", F.explode(F.concat(F.array(*base), links)).alias("_c"))
+    return cells.where(F.col("_c.value").isNotNull()).select(
         F.col("school_id").alias("row_key"),
         F.col("_c.family").alias("family"),
         F.col("_c.qualifier").alias("qualifier"),
@@ -96,25 +96,15 @@ def upsert(existing: DataFrame, new_cells: DataFrame) -> DataFrame:
 
 def merge_pages(existing: DataFrame, pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS) -> DataFrame:
     """``upsert(existing, page_cells(pages, sheet))`` without shuffling page HTML."""
-    from tessera.sources.sizing import bounded_broadcast
-
-    cands = candidates(existing, page_cells(pages, sheet, char_class=char_class, defer_html=True))
+    cands = candidates(existing, page_cells(pages, sheet, char_class=char_class, digest=True))
     won = cands.groupBy(*CELL_KEY).agg(F.max_by(F.struct("value", "version", "_rk"), F.col("_rk")).alias("_w"))
-    won = won.select(*CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version"),
-                     F.col("_w._rk.src").alias("_src"), F.col("_w._rk.fetch_id").alias("_fid"))
-    # Read three times (size check, winners, fill): computed once, spilling to disk if large.
-    won = won.persist(StorageLevel.MEMORY_AND_DISK)
-    is_page_html = (F.col("family") == BASE_FAMILY) & (F.col("qualifier") == "html") & (F.col("_src") == 1)
-    winners = won.where(is_page_html).select(F.col("_fid").alias("fetch_id")).distinct()
-    bodies = (
-        pages.select("fetch_id", "html")
-        .join(bounded_broadcast(winners), "fetch_id", "left_semi")
-        .dropDuplicates(["fetch_id"])
-        .withColumnRenamed("fetch_id", "_fid")
+    # One plan with an optional page per cell: only cells that a page won have an id to look up.
+    page = F.when(is_page() & (F.col("_w._rk.src") == 1), F.col("_w._rk.fetch_id"))
+    won = won.select(*CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version"), page.alias("fetch_id"))
+    written = won.where("fetch_id is not null").drop("value").join(page_bodies(pages), "fetch_id")
+    return won.where("fetch_id is null").drop("fetch_id").unionByName(
+        written.select(*CELL_KEY, F.col("html").alias("value"), "version")
     )
-    filled = won.join(bodies, "_fid", "left")
-    value = F.when(is_page_html, F.col("html")).otherwise(F.col("value"))
-    return filled.select(*CELL_KEY, value.alias("value"), "version")
 
 
 def profile_rows(cells: DataFrame) -> DataFrame:
@@ -142,6 +132,21 @@ def change_log(cands: DataFrame) -> DataFrame:
     )
 
 
+def page_change_log(existing: DataFrame, pages: DataFrame, sheet: DataFrame) -> DataFrame:
+    """``change_log`` of the stored cells and all pages. Pages are compared by digest; those that
+    changed something are then looked up by it."""
+    stored = existing.withColumn("value", F.when(is_page(), F.sha2("value", 256)).otherwise(F.col("value")))
+    changes = change_log(candidates(stored, page_cells(pages, sheet, digest=True)))
+    texts = pages.select("html").unionByName(existing.where(is_page()).select(F.col("value").alias("html")))
+    digests = changes.where(is_page()).select(F.explode(F.array_compact(F.array("value", "previous_value"))).alias("digest")).distinct()
+    bodies = texts.withColumn("digest", F.sha2("html", 256)).join(digests, "digest", "left_semi").dropDuplicates(["digest"])
+    body = lambda name: bodies.select(F.col("digest").alias(name), F.col("html").alias(f"{name}_page"))
+    changed = changes.where(is_page()).join(body("value"), "value", "left").join(body("previous_value"), "previous_value", "left")
+    return changes.where(~is_page()).unionByName(
+        changed.select(*CELL_KEY, "version", F.col("value_page").alias("value"), F.col("previous_value_page").alias("previous_value"))
+    )
+
+
 def lookup_keys(queries: DataFrame, sheet: DataFrame) -> DataFrame:
     """``(query_id, term, row_key)`` for lookups whose name matches a sheet row with a code
     (first sheet row per name)."""

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.sizing import bounded_broadcast
 
 
 def baskets(offerings: DataFrame, entity: str = "school_id", category: str = "class_id",
@@ -48,7 +47,7 @@ def _catalog_items_of(trans: DataFrame, cat: DataFrame) -> DataFrame:
     catalog arrays are a size-checked broadcast, so a hot category is never a join key of a
     shuffle."""
     arrays = cat.groupBy("class_id").agg(F.collect_set("mcode").alias("_cat"))
-    t = trans.join(bounded_broadcast(arrays), "class_id", "left")
+    t = trans.join(arrays, "class_id", "left")
     return t.select(
         "class_id",
         F.filter("items", lambda x: F.coalesce(F.array_contains(F.col("_cat"), x), F.lit(False))).alias("citems"),

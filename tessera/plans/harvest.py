@@ -18,7 +18,7 @@ SAMPLE_SEED = 42
 def harvest_links(spark: SparkSession, root: str) -> DataFrame:
     """One record per kept link of every fetched page matched to the sheet."""
     t = Tables(spark, root)
-    return L.link_records(t.home_pages, t.school_sheet)
+    return L.link_records(t.home_pages, t.school_sheet, with_page=True)
 
 
 def resolved_link_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -83,4 +83,4 @@ def profile_sample(spark: SparkSession, root: str, n: int = SAMPLE_SIZE, seed: i
 def profile_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the change log over every fetched page."""
     t = Tables(spark, root)
-    return P.change_log(P.candidates(t.profile_cells, P.page_cells(t.home_pages, t.school_sheet)))
+    return P.page_change_log(t.profile_cells, t.home_pages, t.school_sheet)

@@ -1,6 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-table folders.
-
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` is read from ``TEST_DATA_DIR``."""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
@@ -13,10 +11,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

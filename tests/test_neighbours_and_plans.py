@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from tessera.functions import measures as M
 from tessera.plans import harvest as HV
 from tessera.plans import recommender as R

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from tessera.plans import recommender as R
 from tessera.sources.tables import RECOMMENDER_SOURCES
 

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from tessera.operators.evaluate import METRICS, NULL_SENTINEL
 from tessera.plans import pipeline as PL
 from tessera.plans import publish as PB

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import assert_same
-from conftest import data_dir
+from data_folders import data_dir
 from tessera.plans import recommender as R
 from tessera.plans import recommender_sql as Q
 
