@@ -56,7 +56,10 @@ def _sum(arr: Column, f: Callable[[Column], Column]) -> Column:
 def with_moments(vectors: DataFrame) -> DataFrame:
     """Add ``n, mu, sigma, norm`` and the centred vector ``xc`` with its norm ``norm_c``."""
     n = F.size("ratings").cast("double")
-    v = vectors.withColumn("n", n).withColumn("mu", _sum(F.col("ratings"), lambda x: x) / F.col("n"))
+    # A constant vector's mean is its value, not a rounded quotient, so its deviation is exactly 0.
+    constant = F.array_min("ratings") == F.array_max("ratings")
+    mean = F.when(constant, F.array_min("ratings")).otherwise(_sum(F.col("ratings"), lambda x: x) / F.col("n"))
+    v = vectors.withColumn("n", n).withColumn("mu", mean)
     v = v.withColumn("xc", F.transform("ratings", lambda x: x - F.col("mu")))
     v = v.withColumn("norm_c", F.sqrt(_sum(F.col("xc"), lambda x: x * x)))
     return v.withColumn("sigma", F.col("norm_c") / F.sqrt(F.col("n"))).withColumn(

@@ -15,13 +15,15 @@ from tessera.functions.measures import rank_window
 DEFAULT_K = 20
 
 
-def top_k(scores: DataFrame, k: int = DEFAULT_K, *, group_cols=("school_id",), other: str = "other_id",
+def top_k(scores: DataFrame, k: int | None = DEFAULT_K, *, group_cols=("school_id",), other: str = "other_id",
           sim: str = "sim") -> DataFrame:
-    """``(*group_cols, rank, neighbour_id, sim)``: the k best non-null scores per group, ties by
-    rounded score then neighbour id ascending."""
+    """``(*group_cols, rank, neighbour_id, sim)``: the k best non-null scores per group (all of them
+    if ``k`` is None), ties by rounded score then neighbour id ascending."""
     s = scores.where(F.col(sim).isNotNull()).withColumnRenamed(other, "neighbour_id")
     w = rank_window(list(group_cols), sim, "neighbour_id")
-    ranked = s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = s.withColumn("rank", F.row_number().over(w))
+    if k is not None:
+        ranked = ranked.where(F.col("rank") <= k)
     return ranked.select(*group_cols, F.col("rank").cast("int").alias("rank"), "neighbour_id", F.col(sim).alias("sim"))
 
 

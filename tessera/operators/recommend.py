@@ -13,8 +13,8 @@ u's list, k = v's rank) is scored by
 Each listed neighbour carries the items of i's rule list that it offers in c, in rule order.
 
 Layout: the fused order is computed once per (u, c) -- not per item -- and folded into one
-array of at most K neighbour structs (each with its basket), so the per-item step is a join
-on (u, c) plus a join on (c, i) with the rule lists, and the item filtering is array work.
+array of at most K neighbour structs (each with its basket). Requests take up their rule lists
+on (c, i) while they are slim, and meet the arrays on (u, c); the item filtering is array work.
 """
 
 from __future__ import annotations
@@ -90,14 +90,15 @@ def structured(requests_df: DataFrame, order: DataFrame, basket_rows: DataFrame,
         ).alias("_nbs")
     )
     rules = rule_lists.select("class_id", "mcode", "rules")
-    joined = requests_df.join(per_cell, ["school_id", "class_id"], "left").join(rules, ["class_id", "mcode"], "inner")
+    # Rule lists first: the wide neighbour arrays then stay where their (school_id, class_id) is.
+    joined = requests_df.join(rules, ["class_id", "mcode"], "inner").join(per_cell, ["school_id", "class_id"], "left")
     empty = F.array().cast("array<struct<position:int,neighbour_id:bigint,basket:array<string>>>")
     joined = joined.withColumn("_nbs", F.coalesce(F.col("_nbs"), empty))
     nbs = F.transform(
         "_nbs",
         lambda n: F.struct(
             n["neighbour_id"].alias("neighbour_id"),
-            F.filter("rules", lambda x: F.array_contains(n["basket"], x)).alias("items"),
+            F.array_intersect("rules", n["basket"]).alias("items"),
         ),
     )
     return joined.select("school_id", "class_id", "mcode", nbs.alias("neighbours"))

@@ -194,3 +194,43 @@ def pairs_by_tiles(vectors: DataFrame, measure: str, *, blocks: int, params: dic
     undefined score is null."""
     scored = scored_tiles(vectors, [measure], None, blocks=blocks, params=params)
     return scored.select("school_id", "other_id", F.when(F.isnan("sim"), F.lit(None)).otherwise(F.col("sim")).alias("sim"))
+
+
+def _asked_tile(left: pd.DataFrame, right: pd.DataFrame, cols, params: dict) -> pd.DataFrame:
+    """The best entities of ``right`` for each row of ``left``, under the row's own measure."""
+    out = [pd.DataFrame({"measure": [], "school_id": [], "other_id": [], "sim": []})]
+    b = _side(right, cols) if len(right) else None
+    for measure, asked in left.groupby("measure") if b else ():
+        a, folds = _side(asked, cols), M.folds_for([measure])
+        f = _distances(a["ratings"], b["ratings"], [x for x in ("l1", "l2sq", "linf") if x in folds])
+        f |= {name: a[arr] @ b[arr].T for name, arr in (("dot", "ratings"), ("dot_c", "xc"), ("dot_r", "xr"), ("dot_p", "xp")) if name in folds}
+        scores = np.where(a["id"][:, None] == b["id"][None, :], np.nan, _score(measure, a, b, f, params))
+        out.append(_best(scores, a["id"], b["id"], int(asked["k"].max()), measure))
+    return pd.concat(out, ignore_index=True)
+
+
+def neighbours_in_blocks(asked: DataFrame, stored: DataFrame, cols) -> DataFrame:
+    """Top lists of ``asked (block, measure, k, id, ...)`` among the entities of ``stored (block,
+    id, ...)`` in the same blocks: ``(measure, school_id, rank, neighbour_id, sim)``. A pair may
+    meet in one block only. Lists are as long as the largest ``k`` asked for under a measure."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    params = {"quasi_half_range": M.QUASI_HALF_RANGE, "alpha": M.IPWR_ALPHA, "beta": M.IPWR_BETA}
+    right = stored.select(F.col("block").alias("r_block"), *[F.col(c).alias(f"r_{c}") for c in ("id", *cols)])
+
+    def kernel(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        return _asked_tile(lp, rp.rename(columns=lambda c: c[2:]), cols, params)
+
+    scored = asked.groupBy("block").cogroup(right.groupBy("r_block")).applyInPandas(kernel, OUT_SCHEMA)
+    longest = asked.groupBy("measure").agg(F.max("k").alias("_k"))
+    ranked = top_k(scored, None, group_cols=("measure", "school_id"))
+    return ranked.join(longest, "measure").where(F.col("rank") <= F.col("_k")).select("measure", "school_id", "rank", "neighbour_id", "sim")
+
+
+def neighbours_of(vectors: DataFrame, asked: DataFrame, measures, *, blocks: int) -> DataFrame:
+    """Top lists of the entities in ``asked (school_id, measure, k)`` alone, among all of
+    ``vectors``; each is scored under the measure it asks for."""
+    prepared = M.prepare_entities(vectors, list(measures)).withColumnRenamed("school_id", "id")
+    cols = [c for c in ("ratings", "xc", "xr", "xp", *_SCALARS) if c in prepared.columns]
+    wanted = asked.groupBy(F.col("school_id").alias("id"), "measure").agg(F.max("k").alias("k"))
+    left = prepared.join(wanted, "id").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return neighbours_in_blocks(left, prepared.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), cols)

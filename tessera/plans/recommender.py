@@ -108,6 +108,11 @@ class Recommender:
             cache[key] = self._keep(lists)
         return cache[key]
 
+    def neighbours_of(self, asked: DataFrame, measures=("ier",)) -> DataFrame:
+        """Lists of the entities in ``asked (school_id, measure, k)`` only."""
+        blocks = S.block_count(self.spark, self.entity_count)
+        return T.neighbours_of(self.vectors, asked, measures, blocks=blocks)
+
     @cached_property
     def requests(self) -> DataFrame:
         return C.requests(self.tables.all_college_major, self.matrix, self.catalog)
@@ -301,7 +306,13 @@ def school_recommendations_by_name(spark: SparkSession, root: str) -> DataFrame:
     first = t.school_sheet.groupBy("name").agg(F.min_by(F.col("school_code"), F.col("sheet_order")).alias("school_id"))
     asked = t.profile_queries.where(F.col("name").isNotNull()).select("query_id", "name")
     ids = asked.join(first, "name", "inner").where(F.col("school_id").isNotNull()).select("query_id", "school_id")
-    return ids.join(rec.recommendations(), "school_id", "inner").select("query_id", "school_id", "class_id", "mcode", "recommend")
+    # Only the schools asked for are compared with others and get recommendations.
+    schools = ids.select("school_id").distinct()
+    lists = rec.neighbours_of(schools.select("school_id", F.lit("ier").alias("measure"), F.lit(DEFAULT_K).alias("k"))).drop("measure")
+    requests = rec.requests.join(schools, "school_id", "left_semi")
+    order = C.fused_order(rec.matrix, lists, requests, "first")
+    found = C.encode(C.structured(requests, order, rec.baskets, rec.rule_lists(True)))
+    return ids.join(found, "school_id", "inner").select("query_id", "school_id", "class_id", "mcode", "recommend")
 
 
 # ---------------------------------------------------------------- on-demand neighbours
@@ -325,35 +336,14 @@ def rejected_similarity_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def requested_neighbours(spark: SparkSession, root: str) -> DataFrame:
-    """Answer valid requests: the requesting entity is scored against every graded entity under
-    the requested measure (only requesting entities are paired), then cut to the asked k."""
+    """Answer valid requests: each requesting entity is scored against every graded entity under
+    the measure it asks for alone, and gets as many neighbours as it wants."""
     rec = Recommender(spark, root)
     valid = _request_validity(rec).where(F.col("reason").isNull()).select("request_id", "school_id", "measure", "k")
-    prepared = M.prepare_entities(rec.vectors, M.MEASURE_NAMES)
-    cols = [c for c in M.prepared_columns(M.MEASURE_NAMES) if c in prepared.columns]
-    body = F.struct(F.col("school_id").alias("id"), *[F.col(c) for c in cols])
-    targets = prepared.join(valid.select("school_id").distinct(), "school_id", "left_semi").select(body.alias("s"))
-    others = prepared.select(body.alias("o"))
-    # One requesting entity against all entities: an equi-join on a block key replicated on
-    # the request side keeps every task's share bounded.
-    blocks = S.block_count(spark, rec.entity_count)
-    t = targets.withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    o = others.withColumn("_blk", F.pmod(F.xxhash64(F.col("o.id")), F.lit(blocks)))
-    pairs = t.join(o, "_blk").where(F.col("s.id") != F.col("o.id"))
-    folds = M.folds_for(M.MEASURE_NAMES)
-    scored = pairs.select(
-        "s", "o",
-        M.pair_folds("s", "o", folds).alias("f"),
+    lists = rec.neighbours_of(valid, M.MEASURE_NAMES)
+    return valid.join(lists, ["school_id", "measure"], "inner").where(F.col("rank") <= F.col("k")).select(
+        "request_id", "rank", "school_id", "neighbour_id", "sim"
     )
-    per_measure = scored.select(
-        F.col("s.id").alias("school_id"),
-        F.col("o.id").alias("other_id"),
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), M.measure_expr(m, "s", "o", "f").alias("sim")) for m in M.MEASURE_NAMES])).alias("_m"),
-    ).select("school_id", "other_id", F.col("_m.measure").alias("measure"), F.col("_m.sim").alias("sim"))
-    asked = valid.join(per_measure, ["school_id", "measure"], "inner").where(F.col("sim").isNotNull())
-    w = M.rank_window(["request_id"], "sim", "other_id")
-    ranked = asked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("k"))
-    return ranked.select("request_id", "rank", "school_id", F.col("other_id").alias("neighbour_id"), "sim")
 
 
 def approx_top_k_neighbours(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:

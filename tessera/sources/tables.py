@@ -43,5 +43,9 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def put(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` as the table ``name`` from now on."""
+        self._frames[name] = df
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
