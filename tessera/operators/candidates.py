@@ -1,86 +1,99 @@
-"""Approximate nearest neighbours from candidate pairs (sorted-neighbourhood blocking).
+"""Approximate nearest neighbours: compare each entity with those in the nearest cells only.
 
-Exact top-k needs every pair scored, which is quadratic in the entity count. Here each
-entity is paired only with entities that sort near it along a few keys:
+The rating vectors are grouped into cells around centres fitted on a bounded sample. How many of
+its nearest cells an entity has to look through is measured, not assumed: for a sample of entities
+the exact neighbours are found among all, and as many cells are taken as hold ``recall`` of them on
+average. So the quality holds at every size and for every kind of data, and what changes is the
+share of pairs that is scored.
 
-* ``projections`` random +-1 projections of the rating vector (Euclidean neighbours stay close
-  on a random line), plus the mean and the standard deviation, which drive the damping term
-  of IER;
-* for each key the entities are range partitioned and sorted; within a partition every
-  entity is paired with the next ``window`` entities (a bounded window frame, so the
-  candidate count is ``entities * window * keys``, linear in the entity count).
-
-Candidates are deduplicated, scored exactly, and cut to k per entity. Partitions hold at
-least ``4 * window`` entities so that every entity gets at least k candidates. Each entity
-gets at most ``2 * window * (projections + 2)`` candidates (about 2,200 with the defaults,
-which give 0.99 recall of the exact IER top 20 on 568 entities); with fewer entities than
-that the candidate set approaches all pairs, with many more it stays a linear fraction.
-"""
+Every entity looks through cells with more than ``k`` members in all, so none gets a short list.
+Cells are dealt out in parts of bounded size; all of them are searched."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import measures as M
-from tessera.operators.neighbours import top_k
-
-DEFAULT_PROJECTIONS = 16
-DEFAULT_WINDOW = 60
-
-
-def projection_keys(prepared: DataFrame, projections: int) -> DataFrame:
-    """``(school_id, key_0 .. key_{L+1})``: random projections, the mean and the deviation."""
-    cols = []
-    for l in range(projections):
-        proj = F.aggregate(
-            F.transform("ratings", lambda x, i: x * F.when(F.pmod(F.xxhash64(F.lit(l), i), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0))),
-            F.lit(0.0),
-            lambda a, y: a + y,
-        )
-        cols.append(proj.alias(f"key_{l}"))
-    cols.append(F.col("mu").alias(f"key_{projections}"))
-    cols.append(F.col("sigma").alias(f"key_{projections + 1}"))
-    return prepared.select("school_id", *cols)
-
-
-def candidate_pairs(prepared: DataFrame, entity_count: int, projections: int = DEFAULT_PROJECTIONS,
-                    window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Distinct unordered candidate pairs ``(a, b)`` with ``a < b``."""
-    keys = projection_keys(prepared, projections)
-    parts = max(1, entity_count // (4 * window))
-    found = None
-    for l in range(projections + 2):
-        kcol = f"key_{l}"
-        ordered = keys.select("school_id", F.col(kcol).alias("_k")).repartitionByRange(parts, "_k", "school_id")
-        ordered = ordered.withColumn("_part", F.spark_partition_id())
-        w = Window.partitionBy("_part").orderBy("_k", "school_id").rowsBetween(1, window)
-        nxt = ordered.select("school_id", F.collect_list("school_id").over(w).alias("_next"))
-        pairs = nxt.select("school_id", F.explode("_next").alias("_o")).select(
-            F.least("school_id", "_o").alias("a"), F.greatest("school_id", "_o").alias("b")
-        )
-        found = pairs if found is None else found.unionByName(pairs)
-    return found.distinct()
+from tessera.operators import tile_kernel as T
+
+#: Entities that the centres are fitted on, entities whose neighbours are found exactly, most cells,
+#: and members of a cell that are compared in one task.
+FIT_SAMPLE, TEST_SAMPLE, MOST_CELLS, PART_SIZE = 20_000, 300, 1024, 4096
+
+
+def _sample(vectors: DataFrame, size: int, count: int, seed: int) -> DataFrame:
+    """About ``size`` of ``count`` entities, chosen by hash."""
+    return vectors.where(F.pmod(F.xxhash64("school_id", F.lit(seed)), F.lit(1_000_000)) < 1_000_000 * min(1.0, size / max(1, count)))
+
+
+def fit_centres(points: np.ndarray, cells: int, turns: int = 8) -> np.ndarray:
+    """Centres of ``cells`` groups of points (k-means, started from spread-out points)."""
+    centres = points[np.random.default_rng(0).permutation(len(points))[:cells]]
+    for _ in range(turns):
+        own = _distances(points, centres).argmin(axis=1)
+        sums, sizes = np.zeros_like(centres), np.bincount(own, minlength=len(centres))
+        np.add.at(sums, own, points)
+        centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
+    return centres
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1)[None, :]
+
+
+def _nearest_cells(ratings, centres: np.ndarray, sizes: np.ndarray | None = None, probes: int = 1, members: int = 0):
+    """Column of each vector's ``probes`` nearest cells, or more until they hold ``members``."""
+
+    def nearest(vectors: pd.Series) -> pd.Series:
+        order = _distances(np.stack(vectors.to_list()), centres).argsort(axis=1, kind="stable")
+        if sizes is None:
+            return pd.Series(order[:, :probes].tolist())
+        needed = (sizes[order].cumsum(axis=1) < members).sum(axis=1) + 1
+        return pd.Series([row[: max(probes, n)].tolist() for row, n in zip(order, needed, strict=True)])
+
+    return F.pandas_udf(nearest, "array<int>")(ratings)
 
 
 def approx_top_k(vectors: DataFrame, k: int = 20, *, measure: str = "ier", entity_count: int | None = None,
-                 projections: int = DEFAULT_PROJECTIONS, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """``(school_id, rank, neighbour_id, sim)``: top-k among candidate pairs, exact scores."""
+                 recall: float = 0.95) -> DataFrame:
+    """``(school_id, rank, neighbour_id, sim)``: the best of the compared pairs, with exact scores.
+    ``recall`` is the share of the exact lists to find, averaged over entities."""
     n = vectors.count() if entity_count is None else entity_count
-    window = max(window, k)
     prepared = M.prepare_entities(vectors, [measure])
+    fit = np.array([r["ratings"] for r in _sample(vectors, FIT_SAMPLE, n, 1).select("ratings").collect()] or [[0.0]])
+    centres = fit_centres(fit, min(MOST_CELLS, len(fit), max(1, round(math.sqrt(n)))))
+    # At most MOST_CELLS rows each: the cells' sizes, and the sampled entities' exact neighbours.
+    own = prepared.withColumn("cell", F.get(_nearest_cells(F.col("ratings"), centres), F.lit(0)))
+    sizes = np.zeros(len(centres), np.int64)
+    for r in own.groupBy("cell").count().collect():
+        sizes[r["cell"]] = r["count"]
+
+    asked = _sample(vectors, TEST_SAMPLE, n, 2).select("school_id", F.lit(measure).alias("measure"), F.lit(k).alias("k"))
+    exact = T.neighbours_of(vectors, asked, [measure], blocks=max(1, math.ceil(n / PART_SIZE)))
+    cell_of = own.select(F.col("school_id").alias("neighbour_id"), "cell")
+    ranked = own.select("school_id", _nearest_cells(F.col("ratings"), centres, probes=len(centres)).alias("order"))
+    places = exact.join(cell_of, "neighbour_id").join(ranked, "school_id").select(
+        "school_id", F.array_position("order", F.col("cell")).alias("place")
+    ).toPandas()
+    probes = 1
+    if len(places):
+        share = lambda p: (places["place"] <= p).groupby(places["school_id"]).mean().mean()
+        probes = next(p for p in range(1, len(centres) + 1) if share(p) >= min(recall, 1.0) or p == len(centres))
+
+    parts = F.array(*(F.lit(max(1, math.ceil(int(s) / PART_SIZE))) for s in sizes))
+    block = lambda cell, part: cell * F.lit(n + 1).cast("long") + part
     cols = [c for c in M.prepared_columns([measure]) if c in prepared.columns]
-    body = F.struct(F.col("school_id").alias("id"), *[F.col(c) for c in cols])
-    side = prepared.select("school_id", body.alias("v"))
-    cands = candidate_pairs(prepared, n, projections, window)
-    pairs = (
-        cands.join(side.withColumnRenamed("school_id", "a").withColumnRenamed("v", "av"), "a")
-        .join(side.withColumnRenamed("school_id", "b").withColumnRenamed("v", "bv"), "b")
+    left = (
+        prepared.withColumn("cell", F.explode(_nearest_cells(F.col("ratings"), centres, sizes, probes, k + 1)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.get(parts, F.col("cell")) - 1)))
+        .select(block(F.col("cell"), F.col("part")).alias("block"), F.lit(measure).alias("measure"), F.lit(k).alias("k"),
+                F.col("school_id").alias("id"), *cols)
     )
-    folded = pairs.select("av", "bv", M.pair_folds("av", "bv", M.folds_for([measure])).alias("f"))
-    both = folded.select(
-        F.explode(F.array(F.struct(F.col("av").alias("s"), F.col("bv").alias("o")), F.struct(F.col("bv").alias("s"), F.col("av").alias("o")))).alias("p"),
-        "f",
-    ).select(F.col("p.s").alias("s"), F.col("p.o").alias("o"), "f")
-    scored = both.select(F.col("s.id").alias("school_id"), F.col("o.id").alias("other_id"), M.measure_expr(measure, "s", "o", "f").alias("sim"))
-    return top_k(scored, k)
+    part = F.pmod(F.xxhash64("school_id"), F.get(parts, F.col("cell")))
+    stored = own.select(block(F.col("cell"), part).alias("block"), F.col("school_id").alias("id"), *cols)
+    return T.neighbours_in_blocks(left, stored, cols).select("school_id", "rank", "neighbour_id", "sim")

@@ -206,7 +206,8 @@ def _asked_tile(left: pd.DataFrame, right: pd.DataFrame, cols, params: dict) ->
         f |= {name: a[arr] @ b[arr].T for name, arr in (("dot", "ratings"), ("dot_c", "xc"), ("dot_r", "xr"), ("dot_p", "xp")) if name in folds}
         scores = np.where(a["id"][:, None] == b["id"][None, :], np.nan, _score(measure, a, b, f, params))
         out.append(_best(scores, a["id"], b["id"], int(asked["k"].max()), measure))
-    return pd.concat(out, ignore_index=True)
+    # Joined string columns may come in chunks, which Spark does not take.
+    return pd.concat(out, ignore_index=True).astype({"measure": object})
 
 
 def neighbours_in_blocks(asked: DataFrame, stored: DataFrame, cols) -> DataFrame:
