@@ -222,7 +222,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     whole = ranked.where("not first").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
     asked = ranked.where("first and differ").select(F.col("doc_id").alias("of"), "anchor", "start", "length")
     cut = F.substring("bytes", (F.col("start") + 1).cast("int"), F.col("length"))
-    contents = docs.join(asked, F.col("doc_id") == F.col("of")).select("anchor", "doc_id", "start", cut.alias("bytes"))
+    contents = docs.join(asked, F.col("doc_id").eqNullSafe(F.col("of"))).select("anchor", "doc_id", "start", cut.alias("bytes"))
     partly = contents.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "doc_id bigint, start bigint, end bigint")
     return whole.unionByName(partly)
 
@@ -258,14 +258,16 @@ def _by_document(texts: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"))
+    # No alias for the id: it would keep two shuffles of the same texts apart.
+    return docs.select(doc_id, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes")).withColumnRenamed(doc_id, "doc_id")
 
 
 def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans`` (unbroken stretches removed) and ``kept`` (the other
     bytes, joined), one row per row of ``docs``."""
     texts = _texts(docs, doc_id, text)
-    joined = texts.join(_by_document(texts), F.col("doc_id") == F.col("of"), "left")
+    # Joined as in the step that fetches regions, so that one shuffle of the texts serves both.
+    joined = texts.join(_by_document(texts), F.col("doc_id").eqNullSafe(F.col("of")), "left")
     out = joined.select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), _cut(F.col("bytes")).alias("cut"))
     return out.select("doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")
 
