@@ -100,3 +100,41 @@ def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_
         F.col("_l.text").alias("t_text"),
         target.alias("t_url"),
     )
+
+
+def links_diff(pages: DataFrame, sheet: DataFrame, earlier: int, later: int) -> DataFrame:
+    """``(school_id, t_text, t_url, change)``: links that a school has at just one of two crawl
+    versions, 'added' at the later or 'removed' at the earlier. Schools without links at one of
+    them are left out, since a failed fetch removes nothing."""
+    found = (
+        link_records(pages.where(F.col("version").isin(earlier, later)), sheet, dedupe=False)
+        .where(F.col("school_id").isNotNull())
+        .groupBy("school_id", "t_text", "t_url")
+        .agg(F.max(F.col("version") == earlier).alias("_before"), F.max(F.col("version") == later).alias("_after"))
+    )
+    both = found.groupBy("school_id").agg((F.max("_before") & F.max("_after")).alias("_both")).where("_both")
+    return found.where(F.col("_before") != F.col("_after")).join(both, "school_id", "left_semi").select(
+        "school_id", "t_text", "t_url", F.when(F.col("_after"), "added").otherwise("removed").alias("change")
+    )
+
+
+def crawl_report(pages: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Per crawl version: fetches, those that gave nothing and why, kept links, and the schools
+    reached, in all and for the first time. Each fetch counts once, under its own version."""
+    urls = seeds_by_url(sheet).select(F.col("_seed_url").alias("url"), F.lit(True).alias("_listed"))
+    fetches = pages.select("fetch_id", "version", "url", (F.coalesce(F.length("html"), F.lit(0)) == 0).alias("_empty"))
+    kept = matched_pages(pages, sheet).select("fetch_id", "school_id", F.size("_links").alias("_n"))
+    all_fetches = fetches.dropDuplicates(["fetch_id"]).join(urls, "url", "left").join(kept, "fetch_id", "left")
+    first = all_fetches.where("_n > 0 and school_id is not null").groupBy("school_id").agg(F.min("version").alias("version"))
+    new = first.groupBy("version").agg(F.count("*").alias("new_schools"))
+    count = lambda condition: F.count_if(condition)
+    listed = F.col("_listed").isNotNull()
+    report = all_fetches.groupBy("version").agg(
+        F.count("*").alias("pages"),
+        count(F.col("_empty")).alias("empty_pages"),
+        count(~listed).alias("unmatched_pages"),
+        count(listed & ~F.col("_empty") & F.col("_n").isNull()).alias("pages_without_links"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("links"),
+        F.count_distinct(F.when(F.col("_n") > 0, F.col("school_id"))).alias("schools"),
+    )
+    return report.join(new, "version", "left").withColumn("new_schools", F.coalesce("new_schools", F.lit(0)).cast("bigint"))

@@ -51,3 +51,18 @@ def from_wide(ids_wide: DataFrame, scores_wide: DataFrame, k: int, stored_k: int
         F.col("_z._ids").alias("neighbour_id"),
         F.col("_z._sims").alias("sim"),
     )
+
+
+def overlap(earlier: DataFrame, later: DataFrame, entities: DataFrame) -> DataFrame:
+    """``(school_id, earlier_count, later_count, shared, overlap)`` of two sets of neighbour lists,
+    for each of ``entities``: shared neighbours over the longer list, null if both are empty."""
+    lists = earlier.select("school_id", "neighbour_id", F.lit(1).alias("_e"), F.lit(0).alias("_l")).unionByName(
+        later.select("school_id", "neighbour_id", F.lit(0).alias("_e"), F.lit(1).alias("_l"))
+    )
+    pairs = lists.groupBy("school_id", "neighbour_id").agg(F.max("_e").alias("_e"), F.max("_l").alias("_l"))
+    counts = pairs.groupBy("school_id").agg(F.sum("_e").alias("e"), F.sum("_l").alias("l"), F.sum(F.col("_e") * F.col("_l")).alias("s"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("int")
+    out = entities.select("school_id").distinct().join(counts, "school_id", "left").select(
+        "school_id", count("e").alias("earlier_count"), count("l").alias("later_count"), count("s").alias("shared")
+    )
+    return out.withColumn("overlap", F.try_divide(F.col("shared"), F.greatest("earlier_count", "later_count")))

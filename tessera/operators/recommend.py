@@ -111,3 +111,19 @@ def encode(structured_df: DataFrame) -> DataFrame:
         "-",
     )
     return structured_df.select("school_id", "class_id", "mcode", text.alias("recommend"))
+
+
+def new_items(neighbours: DataFrame, offerings: DataFrame, cat: DataFrame) -> DataFrame:
+    """``(school_id, class_id, mcode, neighbours, score, rank)``: catalog items that an entity does
+    not offer and at least one neighbour does. ``score`` is the similarity of the neighbours that
+    offer it, as a share of all its neighbours' similarity."""
+    offered = offerings.select("school_id", "class_id", "mcode").join(cat, ["class_id", "mcode"], "left_semi").distinct()
+    totals = neighbours.groupBy("school_id").agg(F.sum("sim").alias("_all"))
+    theirs = offered.withColumnRenamed("school_id", "neighbour_id")
+    found = neighbours.join(theirs, "neighbour_id").groupBy("school_id", "class_id", "mcode").agg(
+        F.count("*").cast("int").alias("neighbours"), F.sum("sim").alias("_sum")
+    )
+    new = found.join(offered, ["school_id", "class_id", "mcode"], "left_anti").join(totals, "school_id")
+    new = new.withColumn("score", F.least(F.lit(1.0), F.col("_sum") / F.col("_all")))
+    order = Window.partitionBy("school_id").orderBy(F.round("score", 12).desc(), "class_id", "mcode")
+    return new.select("school_id", "class_id", "mcode", "neighbours", "score", F.row_number().over(order).cast("int").alias("rank"))

@@ -84,3 +84,18 @@ def profile_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the change log over every fetched page."""
     t = Tables(spark, root)
     return P.page_change_log(t.profile_cells, t.home_pages, t.school_sheet)
+
+
+def profile_links_diff(spark: SparkSession, root: str, earlier: int | None = None, later: int | None = None) -> DataFrame:
+    """Links that schools added and removed between two full crawls, by default the first and last."""
+    t = Tables(spark, root)
+    if earlier is None or later is None:
+        bounds = t.full_crawls.agg(F.min("version"), F.max("version")).first()
+        earlier, later = (bounds[0] if earlier is None else earlier), (bounds[1] if later is None else later)
+    return L.links_diff(t.full_crawls, t.school_sheet, earlier, later)
+
+
+def crawl_report(spark: SparkSession, root: str) -> DataFrame:
+    """What each crawl run fetched, lost and found."""
+    t = Tables(spark, root)
+    return L.crawl_report(t.home_pages, t.school_sheet)

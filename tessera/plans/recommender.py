@@ -234,6 +234,14 @@ def named_neighbours(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def neighbour_stability(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each school's neighbour list survives from the previous evaluation round."""
+    later, earlier = Recommender(spark, root), Recommender(spark, root)
+    earlier.tables.put("discipline_ranking", earlier.tables.previous_ranking)
+    both = later.vectors.join(earlier.vectors, "school_id", "left_semi")
+    return N.overlap(earlier.neighbours("ier", DEFAULT_K), later.neighbours("ier", DEFAULT_K), both)
+
+
 # ---------------------------------------------------------------- rules
 
 
@@ -289,6 +297,24 @@ def recommendations_every_basket(spark: SparkSession, root: str) -> DataFrame:
     return Recommender(spark, root).recommendations(distinct_baskets=False)
 
 
+def recommendations_all_measures(spark: SparkSession, root: str) -> DataFrame:
+    """The recommendations under each measure, from one pass of scoring."""
+    rec = Recommender(spark, root)
+    lists = rec._keep(rec.neighbour_lists(M.MEASURE_NAMES, DEFAULT_K))
+    requests, rules, out = rec._keep(rec.requests), rec._keep(rec.rule_lists(True)), None
+    for m in M.MEASURE_NAMES:
+        order = C.fused_order(rec.matrix, lists.where(F.col("measure") == m).drop("measure"), requests, "first")
+        found = C.encode(C.structured(requests, order, rec.baskets, rules)).select(F.lit(m).alias("measure"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def new_major_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog majors that a school lacks and similar schools offer, strongest first."""
+    rec = Recommender(spark, root)
+    return C.new_items(rec.neighbours("ier", DEFAULT_K), rec.tables.all_college_major, rec.catalog)
+
+
 def fused_neighbour_order(spark: SparkSession, root: str) -> DataFrame:
     rec = Recommender(spark, root)
     return C.fused_order(rec.matrix, rec.neighbours("ier", DEFAULT_K), rec.requests, "first")
