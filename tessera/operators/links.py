@@ -53,19 +53,27 @@ def unmatched_pages(pages: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
-def matched_pages(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS, dedupe: bool = True,
-                  carry: tuple[str, ...] = ()) -> DataFrame:
-    """Pages with kept links, joined to their seed, one row per fetch when ``dedupe``. ``_links``
-    holds the links; the page itself stays behind unless ``carry`` names its column."""
+def page_links(pages: DataFrame, *, char_class: str = H.CJK_CLASS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(fetch_id, url, version, _links)``: pages with kept links, and those. The page itself stays
+    behind unless ``carry`` names its column."""
     keep = F.filter("_anchors", lambda a: H.keep_link(a["text"], a["href"], char_class))
-    p = (
+    return (
         pages.where(F.length("html") > 0)
         .select("fetch_id", "url", "version", *carry, H.anchors(F.col("html")).alias("_anchors"))
         .withColumn("_links", keep).drop("_anchors").where(F.size("_links") > 0)
     )
-    if dedupe:
-        p = p.dropDuplicates(["fetch_id"])
-    return p.join(seeds_by_url(sheet), F.col("url") == F.col("_seed_url"), "inner").drop("_seed_url")
+
+
+def with_seeds(linked: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Pages of the sheet, with their row of it."""
+    return linked.join(seeds_by_url(sheet), F.col("url") == F.col("_seed_url"), "inner").drop("_seed_url")
+
+
+def matched_pages(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS, dedupe: bool = True,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """Pages with kept links, joined to their seed, one row per fetch when ``dedupe``."""
+    linked = page_links(pages, char_class=char_class, carry=carry)
+    return with_seeds(linked.dropDuplicates(["fetch_id"]) if dedupe else linked, sheet)
 
 
 def page_bodies(pages: DataFrame) -> DataFrame:
@@ -81,9 +89,15 @@ def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_
     unless ``with_page``), school_belong, school_location, school_level, school_type, t_text,
     t_url. ``resolve`` resolves hrefs as relative references instead of concatenating them to the
     page url."""
-    rec = matched_pages(pages, sheet, char_class=char_class, dedupe=dedupe).withColumn("_l", F.explode("_links"))
-    if with_page:
-        rec = rec.join(page_bodies(pages), "fetch_id")
+    matched = matched_pages(pages, sheet, char_class=char_class, dedupe=dedupe)
+    return records(matched, page_bodies(pages) if with_page else None, resolve=resolve)
+
+
+def records(matched: DataFrame, bodies: DataFrame | None = None, *, resolve: bool = False) -> DataFrame:
+    """``link_records`` of pages that are matched already."""
+    rec = matched.withColumn("_l", F.explode("_links"))
+    if bodies is not None:
+        rec = rec.join(bodies, "fetch_id")
     target = H.resolve_url(F.col("url"), F.col("_l.href")) if resolve else H.concat_url(F.col("url"), F.col("_l.href"))
     return rec.select(
         "fetch_id",
@@ -92,7 +106,7 @@ def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_
         "school_id",
         F.col("name").alias("school_name"),
         F.col("url").alias("school_url"),
-        (F.col("html") if with_page else F.lit(None).cast("string")).alias("school_html"),
+        (F.lit(None).cast("string") if bodies is None else F.col("html")).alias("school_html"),
         F.col("belong").alias("school_belong"),
         F.col("location").alias("school_location"),
         F.col("level").alias("school_level"),

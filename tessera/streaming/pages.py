@@ -17,14 +17,24 @@ provider before starting ``start_link_records``, so the deduplication state live
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import links as L
 from tessera.operators import profiles as P
+from tessera.sources.tables import table_path
 
-LINK_STREAM_COLUMNS = ("fetch_id", "position", "version", "school_id", "t_text", "t_url")
+LINK_STREAM_SCHEMA = "fetch_id bigint, position int, version bigint, school_id string, t_text string, t_url string"
+LINK_STREAM_COLUMNS = tuple(c.split()[0] for c in LINK_STREAM_SCHEMA.split(", "))
+CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint, fetch_id bigint, ord int"
+
+
+def table_files(root: str, name: str) -> str:
+    """A path that a stream can read whether the table is a folder of part files or one file: a
+    pattern that fits nothing else."""
+    return f"{table_path(root, name)[:-1]}[t]"
 
 
 def page_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,18 +69,28 @@ def _start(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool,
 def start_link_records(spark: SparkSession, source_dir: str, schema, sheet: DataFrame, sink_dir: str,
                        checkpoint_dir: str, *, max_files_per_trigger: int | None = None, available_now: bool = True,
                        processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start the exactly-once link-record stream; records land in ``sink_dir``."""
-    pages = page_stream(spark, source_dir, schema, max_files_per_trigger).dropDuplicates(["fetch_id"])
+    """Start the exactly-once link-record stream; records land in ``sink_dir``. Links are read
+    before fetches are told apart, so pages are not shuffled."""
+    pages = L.page_links(page_stream(spark, source_dir, schema, max_files_per_trigger)).dropDuplicates(["fetch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = L.link_records(batch, sheet, dedupe=False).select(*LINK_STREAM_COLUMNS)
-        _write_batch(recs, sink_dir, batch_id)
+        _write_batch(L.records(L.with_seeds(batch, sheet)).select(*LINK_STREAM_COLUMNS), sink_dir, batch_id)
 
     return _start(pages, handle, checkpoint_dir, available_now, processing_time, name)
 
 
+def _read_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
+    """What the batches wrote so far; empty before the first one."""
+    try:
+        return spark.read.schema(f"{schema}, batch_id bigint").parquet(sink_dir).drop("batch_id")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_link_records(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(sink_dir).select(*LINK_STREAM_COLUMNS)
+    return _read_batches(spark, sink_dir, LINK_STREAM_SCHEMA)
 
 
 def start_profile_cells(spark: SparkSession, source_dir: str, schema, sheet: DataFrame, store_dir: str,
@@ -91,12 +111,7 @@ def start_profile_cells(spark: SparkSession, source_dir: str, schema, sheet: Dat
 
 
 def stored_candidates(spark: SparkSession, base_cells: DataFrame, store_dir: str) -> DataFrame:
-    new = None
-    try:
-        new = spark.read.parquet(store_dir).select(*P.CELL_KEY, "value", "version", "fetch_id", "ord")
-    except Exception as exc:  # nothing written yet: the table is its starting state
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    new = _read_batches(spark, store_dir, CELL_SCHEMA)
     return P.candidates(base_cells, new)
 
 
