@@ -418,3 +418,29 @@ def measure_evaluation(spark: SparkSession, root: str, ks=E.EVAL_KS) -> DataFram
 
 def best_k_per_measure(spark: SparkSession, root: str) -> DataFrame:
     return E.best_k(measure_evaluation(spark, root))
+
+
+def held_out_evaluation(spark: SparkSession, root: str, folds: int = 5, ks=E.EVAL_KS) -> DataFrame:
+    """The evaluation grid on grades that the ratings have not seen: each grade belongs to one fold,
+    and is predicted from ratings and neighbour lists made without that fold's grades."""
+    t, measures, errors = Tables(spark, root), list(E.METHOD_LABELS), None
+    fold = lambda school, category: F.pmod(school + category, F.lit(folds))
+    categories = t.major.select(F.col("id").alias("xid"), F.col("mid").alias("_category"))
+    graded = t.discipline_ranking.join(categories, "xid", "left").persist()
+    best = R.cell_grades(t.discipline_ranking, t.major).where("_cat is not null and _g > 0")
+    for f in range(folds):
+        rec = Recommender(spark, root)
+        seen = F.when(F.coalesce(fold(F.col("scode"), F.col("_category")) == f, F.lit(False)), None).otherwise(F.col("result"))
+        rec.tables.put("discipline_ranking", graded.select("scode", "xid", seen.alias("result")))
+        codes = rec.vectors.select("school_id", F.posexplode("c_codes").alias("place", "_cat"))
+        cells = best.where(fold(F.col("_e"), F.col("_cat")) == f).withColumnRenamed("_e", "school_id").join(
+            codes, ["school_id", "_cat"]
+        ).select("school_id", "place", F.col("_g").alias("grade"))
+        predictions = E.grid_predictions(M.with_moments(rec.vectors), rec.neighbour_lists(measures, max(ks)), ks, measures=measures)
+        found = E.held_out_errors(cells, predictions)
+        errors = found if errors is None else errors.unionByName(found)
+    label = F.create_map(*[x for m, lab in E.METHOD_LABELS.items() for x in (F.lit(m), F.lit(lab))])
+    return errors.groupBy("measure", "k").agg(
+        F.count("*").alias("cells"), F.count_if(F.col("error").isNull()).alias("unpredicted"),
+        F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+    ).select(label[F.col("measure")].alias("method"), F.col("k").cast("int").alias("neighbour_num"), "cells", "unpredicted", "mae", "rmse")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from data_folders import data_dir
 from tessera.functions import measures as M
+from tessera.functions.grades import GRADE_SCALE
 from tessera.operators import evaluate as E
 from tessera.operators import links as L
 from tessera.operators import neighbours as N
@@ -15,6 +18,8 @@ from tessera.operators import ratings as R
 from tessera.operators import recommend as C
 from tessera.operators import similarity as S
 from tessera.operators import tile_kernel as T
+from tessera.plans import recommender
+from tessera.sources.tables import Tables
 
 VECTORS = "school_id bigint, ratings array<double>, c_codes array<bigint>"
 
@@ -120,3 +125,34 @@ def test_lists_of_asked_entities_equal_those_of_all(spark):
     wanted = asked.groupBy("school_id", "measure").agg(F.max("k").alias("k"))
     expected = every.join(wanted, ["school_id", "measure"]).where("rank <= k").select("measure", "school_id", "rank", "neighbour_id")
     assert found == {tuple(r) for r in expected.collect()}
+
+
+def test_held_out_errors_equal_a_plain_version(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    category = {r["id"]: r["mid"] for r in tables.major.collect()}
+    graded, schools = {}, set()
+    for school, subject, grade in tables.discipline_ranking.select("scode", "xid", "result").collect():
+        schools.add(school)
+        if subject in category and grade in GRADE_SCALE:
+            cell = school, category[subject]
+            graded[cell] = max(graded.get(cell, 0), GRADE_SCALE[grade])
+    offered = {tuple(r) for r in tables.college_major.select("school_id", "class_id").collect()}
+    ids, categories, errors = sorted(schools), sorted(set(category.values())), {1: [], 3: [], 20: []}
+    for fold in range(5):
+        seen = lambda i, c: graded[i, c] if (i, c) in graded and (i + c) % 5 != fold else 1.5 * ((i, c) in offered)
+        ratings = np.array([[seen(i, c) for c in categories] for i in ids])
+        mean, spread = ratings.mean(axis=1), ratings.std(axis=1)
+        for a, i in enumerate(ids):
+            distance = np.sqrt(((ratings - ratings[a]) ** 2).sum(axis=1))
+            sim = 1 / (1 + distance) / (1 + np.exp(np.abs((mean - mean[a]) * (spread - spread[a]))))
+            order = [b for b in sorted(range(len(ids)), key=lambda b: (-round(sim[b], 12), ids[b])) if b != a]
+            for k, found in errors.items():
+                near = order[:k]
+                for place, c in enumerate(categories):
+                    if (i, c) in graded and (i + c) % 5 == fold:
+                        predicted = mean[a] + (sim[near] * (ratings[near, place] - mean[near])).sum() / sim[near].sum()
+                        found.append(graded[i, c] - predicted)
+    rows = {r["neighbour_num"]: r for r in recommender.held_out_evaluation(spark, data_dir("sf0.001")).where("method = 'ier'").collect()}
+    for k, found in errors.items():
+        assert (rows[k]["cells"], rows[k]["unpredicted"]) == (len(found), 0)
+        assert rows[k]["mae"] == pytest.approx(np.abs(found).mean()) and rows[k]["rmse"] == pytest.approx(np.sqrt(np.square(found).mean()))
