@@ -6,6 +6,8 @@ run repeats one stage at most. All stages but the last return the columns they w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tessera.llm import bpe, language_id, packing, pii, queries, simhash, suffix
 from tessera.sources.store import saved
 from tessera.sources.tables import read_table
 
+BATCH_ROWS = 1000
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a language: null texts and those without letters."""
@@ -45,12 +49,23 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack(docs, bpe.read_ranks(bpe.default_ranks(queries.ENGLISH_RANKS)))
 
 
+def _bounded(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage, with fewer rows in each batch that Spark hands to Python: documents are long, and
+    a batch is held in memory several times over."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
 STAGES = [
-    ("language", keep_languages),
-    ("near duplicates", drop_near_duplicates),
-    ("repeated text", cut_repeats),
-    ("personal data", mask_personal_data),
-    ("packing", pack_sequences),
+    ("language", _bounded(keep_languages)),
+    ("near duplicates", _bounded(drop_near_duplicates)),
+    ("repeated text", _bounded(cut_repeats)),
+    ("personal data", _bounded(mask_personal_data)),
+    ("packing", _bounded(pack_sequences)),
 ]
 
 

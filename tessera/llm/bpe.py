@@ -44,15 +44,20 @@ def default_ranks(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@functools.lru_cache(maxsize=4)
-def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
-    """The encoding of a rank file's content; built once per worker process."""
+def new_encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    """The encoding of a rank file's content. It takes some 60 MB and a fifth of a second."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
         "local", pat_str=pattern, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={}
     )
 
 
+@functools.lru_cache(maxsize=1)
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    """The same, kept by the worker process for functions that are called per batch."""
+    return new_encoding(ranks, pattern)
+
+
 def safe_blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
     """``text`` in consecutive pieces that encode to the same ids as the whole."""
     start = 0

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Bytes of text that one shard sorts.
-SHARD_BYTES = 1 << 18
+SHARD_BYTES = 1 << 17
 
 
 class Shard:

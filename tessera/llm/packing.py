@@ -144,7 +144,8 @@ def pack(docs: DataFrame, ranks: bytes, end_id: int = 1, limits: Limits = Limits
     empty, so such a document is ``end_id`` alone. Repeated rows are packed once each."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc, packer = bpe.encoding(ranks), Packer(limits)
+        # Not the kept encoding: idle workers would hold on to it.
+        enc, packer = bpe.new_encoding(ranks), Packer(limits)
         number = TaskContext.get().partitionId() << 40
 
         def rows(sequences: Iterator[list[Piece]]) -> pa.RecordBatch:

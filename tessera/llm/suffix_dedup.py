@@ -33,7 +33,7 @@ LENGTH = 100
 #: Length of the strings that can be anchors.
 ANCHOR = 40
 #: Bytes that are hashed at a time, and bytes of regions that are compared at a time.
-BLOCK, BUNDLE = 1 << 20, 1 << 20
+BLOCK, BUNDLE = 1 << 18, 1 << 19
 
 REGIONS = "anchor bigint, content bigint, doc_id bigint, start bigint, length int"
 
@@ -171,8 +171,9 @@ def _compared(table: pa.Table) -> pa.RecordBatch:
     keys, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
     # Only regions that hold a string whose hash occurs again can matter.
     hashes, owners = [], []
-    for at in range(0, len(texts), 4096):
-        part = texts[at : at + 4096]
+    many = BLOCK // (2 * LENGTH)  # regions are shorter than two strings
+    for at in range(0, len(texts), many):
+        part = texts[at : at + many]
         ends = np.cumsum([len(t) for t in part])
         found = Hashes(np.frombuffer(b"".join(part), np.uint8)).every(LENGTH)
         inside = _inside(len(found), ends, LENGTH)
