@@ -14,6 +14,7 @@ their lower 40 bits."""
 
 from __future__ import annotations
 
+import array
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -91,27 +92,29 @@ class Packer:
     def _sequences(self, keep: int) -> Iterator[list[Piece]]:
         cap = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens], float)
         pieces = self.pool
-        demand = np.array([(len(p.ids), 1, p.loss()) for p in pieces], float).reshape(-1, 3) / cap
+        demand = np.array([[len(p.ids) for p in pieces], [1] * len(pieces), [p.loss() for p in pieces]], float) / cap[:, None]
         alive = np.ones(len(pieces), bool)
         left = len(pieces)
         while left > keep:
             room, taken = np.ones(3), []
             while left:
-                fits = alive & (demand <= room + 1e-9).all(axis=1)
+                fits = alive.copy()
+                for needed, free in zip(demand, room + 1e-9, strict=True):
+                    fits &= needed <= free
                 if fits.any():
-                    i = int(np.argmax(np.where(fits, demand @ room, -1.0)))
+                    i = int(np.argmax(np.where(fits, room @ demand, -1.0)))
                     taken.append(pieces[i])
                     alive[i] = False
                     left -= 1
-                    room = room - demand[i]
+                    room = room - demand[:, i]
                     continue
                 tokens, segments, loss = np.rint(room * cap).astype(int)
-                i = int(np.argmax(np.where(alive, demand[:, 0], -1.0)))
+                i = int(np.argmax(np.where(alive, demand[0], -1.0)))
                 at = pieces[i].fitting(tokens, loss) if segments else 0
                 if at:
                     head, pieces[i] = pieces[i].cut(at)
                     taken.append(head)
-                    demand[i] = np.array([len(pieces[i].ids), 1, pieces[i].loss()]) / cap
+                    demand[:, i] = np.array([len(pieces[i].ids), 1, pieces[i].loss()]) / cap
                 break
             yield taken
         self.pool = [p for p, a in zip(pieces, alive, strict=True) if a]
@@ -166,7 +169,7 @@ def pack(docs: DataFrame, ranks: bytes, end_id: int = 1, limits: Limits = Limits
         def finished(batch: pa.RecordBatch) -> Iterator[list[Piece]]:
             for key, before, body in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "prompt", "text")), strict=True):
                 unscored = bpe.encode_text(enc, before) if before else []
-                ids = np.array([*unscored, *bpe.encode_text(enc, body), end_id], "<u4")
+                ids = np.frombuffer(array.array("I", [*unscored, *bpe.encode_text(enc, body), end_id]), "<u4")
                 yield from packer.add(Piece(key, 0, ids, len(ids), len(unscored)))
 
         for batch in batches:
