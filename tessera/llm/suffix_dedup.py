@@ -11,7 +11,9 @@ from one document into the next, and all are judged on the texts as they came.
 3. Different regions with the same anchor meet in one task. Those that may share a string are
    compared by merging the Burrows-Wheeler transforms of shards (:mod:`tessera.llm.bwt`), whose
    repeated intervals give the first place of every string, and all later ones.
-4. The places are gathered by document and cut out of its text.
+4. If an anchor has more than ``COMMON`` different regions, these don't meet. Their strings are told
+   apart by hash instead, and each one's first place is the least of those found in parallel.
+5. The places are gathered by document and cut out of its text.
 
 ``doc_id`` names a text: rows that repeat both count as one document, and each keeps the same.
 Null texts count as empty; rows without an id are left as they are."""
@@ -34,6 +36,9 @@ LENGTH = 100
 ANCHOR = 40
 #: Bytes that are hashed at a time, and bytes of regions that are compared at a time.
 BLOCK, BUNDLE = 1 << 18, 1 << 19
+#: Most different regions of one anchor that are compared in one task, at up to 2 KB of memory each.
+#: Beyond, each string is shuffled by itself, which takes far more space than its region.
+COMMON = 1 << 14
 
 REGIONS = "anchor bigint, content bigint, doc_id bigint, start bigint, length int"
 
@@ -135,6 +140,22 @@ def regions(texts: DataFrame, anchors_only: bool = False) -> DataFrame:
     return texts.mapInArrow(found, "anchor bigint" if anchors_only else REGIONS)
 
 
+def _strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and offset of every string of ``LENGTH`` bytes in the contents of regions."""
+    hashes, owners, offsets = [], [], []
+    many = BLOCK // (2 * LENGTH)  # regions are shorter than two strings
+    for at in range(0, len(texts), many):
+        part = texts[at : at + many]
+        ends = np.cumsum([len(t) for t in part])
+        found = Hashes(np.frombuffer(b"".join(part), np.uint8)).every(LENGTH)
+        starts = np.flatnonzero(_inside(len(found), ends, LENGTH))
+        owner = np.searchsorted(ends, starts, side="right")
+        hashes.append(found[starts])
+        owners.append(at + owner)
+        offsets.append(starts - np.append(0, ends)[owner])
+    return np.concatenate(hashes), np.concatenate(owners), np.concatenate(offsets)
+
+
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From regions ``anchor, doc_id, start, bytes`` in the order of their anchors: the places
     ``doc_id, start, end`` of strings that occur earlier in another region of the same anchor."""
@@ -170,16 +191,7 @@ def _compared(table: pa.Table) -> pa.RecordBatch:
     texts = table["bytes"].to_pylist()
     keys, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
     # Only regions that hold a string whose hash occurs again can matter.
-    hashes, owners = [], []
-    many = BLOCK // (2 * LENGTH)  # regions are shorter than two strings
-    for at in range(0, len(texts), many):
-        part = texts[at : at + many]
-        ends = np.cumsum([len(t) for t in part])
-        found = Hashes(np.frombuffer(b"".join(part), np.uint8)).every(LENGTH)
-        inside = _inside(len(found), ends, LENGTH)
-        hashes.append(found[inside])
-        owners.append(at + np.searchsorted(ends, np.flatnonzero(inside), side="right"))
-    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+    hashes, owners, _ = _strings(texts)
     order = np.argsort(hashes)
     again = np.zeros(len(order), bool)
     same = hashes[order][1:] == hashes[order][:-1]
@@ -207,6 +219,29 @@ def _compared(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"doc_id": doc[begin], "start": place[begin], "end": place[end] + LENGTH})
 
 
+def _hashed_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            string, owner, offset = _strings(batch["bytes"].to_pylist())
+            anchor, doc, start = (batch[c].to_numpy()[owner] for c in ("anchor", "doc_id", "start"))
+            yield pa.RecordBatch.from_pydict({"anchor": anchor, "string": string.view(np.int64), "doc_id": doc, "start": start + offset})
+
+
+def _later_by_hash(contents: DataFrame) -> DataFrame:
+    """As ``compared``, for regions in any order and any number of them to an anchor."""
+    strings = saved(contents).mapInArrow(_hashed_strings, "anchor bigint, string bigint, doc_id bigint, start bigint")
+    places = strings.groupBy("anchor", "string").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+    # Saved, so that Spark can split the join where one string has very many places.
+    first = saved(places.where("n > 1").select("anchor", "string", "first"))
+    later = strings.join(first, ["anchor", "string"]).where(F.struct("doc_id", "start") != F.col("first"))
+    return later.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def _contents(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    cut = F.substring("bytes", (F.col("start") + 1).cast("int"), F.col("length"))
+    return docs.join(asked, F.col("doc_id").eqNullSafe(F.col("of"))).select("anchor", "doc_id", "start", cut.alias("bytes"))
+
+
 def repeated_places(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end`` (bytes) of what is to go from ``docs (doc_id, bytes)``; places may
     overlap or repeat."""
@@ -218,14 +253,17 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     ranked = saved(
         anchored.withColumn("first", F.rank().over(alike) == 1)
         .withColumn("differ", F.min("content").over(anchor) != F.max("content").over(anchor))
-        .select("anchor", "doc_id", "start", "length", "first", "differ")
+        .withColumn("common", F.count_if("first").over(anchor) > COMMON)
+        .select("anchor", "doc_id", "start", "length", "first", "differ", "common")
     )
     whole = ranked.where("not first").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
-    asked = ranked.where("first and differ").select(F.col("doc_id").alias("of"), "anchor", "start", "length")
-    cut = F.substring("bytes", (F.col("start") + 1).cast("int"), F.col("length"))
-    contents = docs.join(asked, F.col("doc_id").eqNullSafe(F.col("of"))).select("anchor", "doc_id", "start", cut.alias("bytes"))
+    asked = ranked.where("first and differ").select(F.col("doc_id").alias("of"), "anchor", "start", "length", "common")
+    contents = _contents(docs, asked.where("not common"))
     partly = contents.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "doc_id bigint, start bigint, end bigint")
-    return whole.unionByName(partly)
+    found = whole.unionByName(partly)
+    # Saved, as Spark then knows how few these mostly are, and needn't shuffle the texts for them.
+    common = saved(asked.where("common"))
+    return found if common.isEmpty() else found.unionByName(_later_by_hash(_contents(docs, common)))
 
 
 def _cut_out(values: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:

@@ -123,6 +123,30 @@ def test_cut_text_equals_a_plain_scan(spark):
     assert {r["doc_id"]: r["text"] for r in cut.collect()} == {i: r[3].decode("utf-8", "ignore") for i, r in enumerate(plain_cut(texts))}
 
 
+def test_a_line_in_every_text_is_not_compared_in_one_task(spark, monkeypatch):
+    compared, bound = suffix_dedup.compared, 20
+
+    def bounded(batches):
+        seen = {}
+
+        def counted():
+            for batch in batches:
+                for anchor in batch["anchor"].to_pylist():
+                    seen[anchor] = seen.get(anchor, 0) + 1
+                    assert seen[anchor] <= bound
+                yield batch
+
+        yield from compared(counted())
+
+    monkeypatch.setattr(suffix_dedup, "COMMON", bound, raising=False)
+    monkeypatch.setattr(suffix_dedup, "compared", bounded)
+    short, long = "".join(words(12, 70))[:45], "".join(words(40, 71))[:130]
+    texts = [" ".join([*words(20, i), short, *words(25, 500 + i), long, *words(20, 900 + i)]) for i in range(150)]
+    texts += [texts[3], texts[5][40:]]
+    found = {r["doc_id"]: tuple(r)[1:] for r in suffix_dedup.without_repeats(frame(spark, texts)).collect()}
+    assert [(*found[i][:3], bytes(found[i][3])) for i in range(len(texts))] == plain_cut(texts)
+
+
 def test_long_text_is_cut_in_pieces_without_loss(spark, monkeypatch):
     text = "".join(words(400_000, 9))
     part = text[700_000:700_300]
