@@ -19,8 +19,11 @@ BATCH_ROWS = 1000
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a language: null texts and those without letters."""
+    """Drops documents without a language: null texts and those without letters. Where no document
+    is labelled, no language can be told, but texts with letters stay all the same."""
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_letters(F.col("text")))
     return docs.where(language_id.predict(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
 
 

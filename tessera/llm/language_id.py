@@ -127,6 +127,16 @@ def train(labelled: DataFrame, per_language: int = 800, *, text: str = "text", l
     )
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text can have a language at all; false for null."""
+
+    @F.pandas_udf("boolean")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+
+    return of(text)
+
+
 def predict(text: Column, model: Model) -> Column:
     """A struct of the predicted ``lang`` and a ``score`` from 0 to 1."""
 

@@ -61,6 +61,12 @@ def test_packed_ids_are_the_texts_ids(stages):
     }
 
 
+def test_texts_with_letters_stay_where_no_language_is_known(spark):
+    rows = [(0, "some words", None), (1, None, None), (2, "12 34 !!", None), (3, "", None), (4, "ж", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert ids(corpus_pipeline.keep_languages(spark, docs, "unused")) == [0, 4]
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint")
     for _, stage in corpus_pipeline.STAGES:
