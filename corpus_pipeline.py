@@ -29,10 +29,15 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates, and one of rows that
-    repeat id and text; documents without an id stay."""
+    repeat id and text; documents without an id stay. Rows that share an id are judged each by its
+    own text."""
     groups = simhash.near_duplicates(docs.where("doc_id is not null"), size=4, max_bits=4)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    dropped = groups.where("doc_id != component_id").select(
+        F.col("doc_id").alias("dropped_id"), F.col("fingerprint").alias("dropped_print")
+    )
+    rows = docs.select(F.struct("*").alias("row"), simhash.fingerprint(F.col("text"), size=4).alias("print"))
+    same = (F.col("row.doc_id") == F.col("dropped_id")) & (F.col("print") == F.col("dropped_print"))
+    return rows.join(dropped, same, "left_anti").select("row.*").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

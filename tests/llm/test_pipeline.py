@@ -67,6 +67,13 @@ def test_texts_with_letters_stay_where_no_language_is_known(spark):
     assert ids(corpus_pipeline.keep_languages(spark, docs, "unused")) == [0, 4]
 
 
+def test_a_near_duplicate_takes_no_other_text_of_its_id_along(spark):
+    clean, repeated = prose(120, 70), prose(120, 71)
+    docs = spark.createDataFrame([(3, repeated), (5, repeated), (5, clean)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "unused").collect()
+    assert {tuple(r) for r in kept} == {(3, repeated), (5, clean)} and len(kept) == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint")
     for _, stage in corpus_pipeline.STAGES:
