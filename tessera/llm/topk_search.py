@@ -6,8 +6,9 @@ score beats the best score that anything further down could have: the sum over d
 query's component times the list's value at the depth reached. The blocks' results are merged.
 
 Components are rounded to integers (``floor(scale * x)``), so scores are exact. Vectors take no
-part if they are null, hold a null or a value that is not finite, or one that ``scale`` takes past
-``LARGEST`` (their scores would not fit a long). Vectors of different lengths are not compared."""
+part if they are null, hold a null or a value that is not finite, or if their product with
+themselves would not fit a long; those of all others then fit. Vectors of different lengths are not
+compared."""
 
 from __future__ import annotations
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block, and queries that meet a block at once.
 BLOCK_ROWS, QUERY_ROWS = 16384, 4096
-LARGEST = 1 << 27
+#: Bound of a vector's product with itself, with room for rounding in its sum of doubles.
+LARGEST = float(2**63 - 2**33)
 
 
 class SortedLists:
@@ -34,9 +36,8 @@ class SortedLists:
         #: How far down each row stands in each list, read from its low end.
         self.depth = np.empty(self.values.shape, np.int32)
         np.put_along_axis(self.depth, order.T, np.arange(len(ids), dtype=np.int32)[None, :], axis=1)
-        # Doubles hold the sums exactly if they stay below 2**53.
-        small = float(np.abs(vectors).max(initial=0)) ** 2 * max(1, vectors.shape[1]) < 2**53
-        self.vectors = vectors.astype(float) if small else vectors
+        self.largest = float(np.abs(vectors).max(initial=0)) * max(1, vectors.shape[1])
+        self.vectors = vectors.astype(float) if self.largest < 2**53 else vectors
 
     def top(self, query: np.ndarray, k: int, first_depth: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best rows; equal scores in the order of their ids."""
@@ -47,17 +48,22 @@ class SortedLists:
             met = np.minimum(met, self.depth[up].min(axis=0))
         if len(down):
             met = np.minimum(met, n - 1 - self.depth[down].max(axis=0))
-        wanted = query.astype(self.vectors.dtype)
-        rows, scores, start, end = np.empty(0, np.int64), np.empty(0, self.vectors.dtype), 0, first_depth
+        # Doubles hold the sums exactly if they stay below 2**53.
+        small = self.largest * float(np.abs(query).max(initial=0)) < 2**53
+        wanted = query.astype(float if small else np.int64)
+        rows, scores, start, end = np.empty(0, np.int64), np.empty(0, wanted.dtype), 0, first_depth
         while start < n:
             new = np.flatnonzero((met >= start) & (met < end))
             rows = np.concatenate([rows, new])
-            scores = np.concatenate([scores, self.vectors[new] @ wanted])
+            scores = np.concatenate([scores, self.vectors[new].astype(wanted.dtype, copy=False) @ wanted])
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
             if end >= n:
                 break
-            bound = (query[up] * self.values[up, end]).sum() + (query[down] * self.values[down, n - 1 - end]).sum()
+            ahead = np.concatenate([self.values[up, end], self.values[down, n - 1 - end]])
+            parts = np.concatenate([query[up], query[down]]).astype(float) * ahead
+            # The bound may not fit a long; what rounding can take from it is added.
+            bound = parts.sum() + (0 if small else 1e-12 * np.abs(parts).sum())
             if len(rows) == k and scores[-1] > bound:
                 break
             start, end = end, 2 * end
@@ -67,8 +73,8 @@ class SortedLists:
 def as_integers(vector: Column, scale: float) -> Column:
     """``floor(scale * x)`` of each component; null where the vector takes no part."""
     scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * scale < LARGEST))
-    return F.when(usable, scaled)
+    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    return F.when(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)) & (square < LARGEST), scaled)
 
 
 def search(queries: DataFrame, vectors: DataFrame, k: int, scale: float = 256.0) -> DataFrame:

@@ -174,6 +174,18 @@ def test_search_equals_brute_force(spark, monkeypatch, block):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_large_vectors_take_part_with_exact_scores(spark):
+    rng = np.random.default_rng(5)
+    vectors = [(i, (rng.integers(-4_000_000, 4_000_000, 6) // (1 if i % 3 else 10**6)).astype(float).tolist()) for i in range(300)]
+    df = spark.createDataFrame([*vectors, (900, [2e7] * 6)], "vec_id bigint, embedding array<double>")
+    found = {tuple(r) for r in topk_search.search(df.where("vec_id % 30 < 2"), df, k=4).collect()}
+    whole, expected = [[int(256 * x) for x in v] for _, v in vectors], set()
+    for i in (i for i in range(300) if i % 30 < 2):
+        best = sorted((-sum(a * b for a, b in zip(whole[i], w, strict=True)), j) for j, w in enumerate(whole) if j != i)[:4]
+        expected |= {(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)}
+    assert found == expected
+
+
 def test_lists_stop_before_their_end():
     rng = np.random.default_rng(0)
     vectors = rng.integers(-100, 100, (20_000, 2))
