@@ -40,6 +40,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
+_SPACE = re.compile(r"\s")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -155,18 +156,24 @@ def train(docs: DataFrame, text: str = "text", texts: int = 400, windows: int =
     return tagger
 
 
-def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """The places of text within ``MARGIN`` of a digit or at sign, joined where they touch."""
-    start = end = None
+def _stretches(text: str) -> list[tuple[int, int]]:
+    """The places of text within ``MARGIN`` of a digit or at sign, and of whole words with an at sign,
+    joined where they touch."""
+    out, word_end = [], 0
     for m in _TRIGGER.finditer(text):
-        if end is not None and m.start() - MARGIN <= end:
-            end = m.end() + MARGIN
-            continue
-        if end is not None:
-            yield start, min(end, len(text))
         start, end = max(0, m.start() - MARGIN), m.end() + MARGIN
-    if end is not None:
-        yield start, min(end, len(text))
+        if m[0] == "@" and m.start() >= word_end:
+            word = m.start()
+            while word and not text[word - 1].isspace():
+                word -= 1
+            space = _SPACE.search(text, m.end())
+            word_end = space.start() if space else len(text)
+            start, end = min(start, word), max(end, word_end)
+        while out and start <= out[-1][1]:
+            before = out.pop()
+            start, end = min(start, before[0]), max(end, before[1])
+        out.append((start, end))
+    return [(start, min(end, len(text))) for start, end in out]
 
 
 def _tag(tagger: Tagger, texts: list[str]) -> list[np.ndarray]:

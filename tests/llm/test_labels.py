@@ -94,6 +94,14 @@ def tagger(spark):
     return pii.train(frame(spark, texts), windows=2000)
 
 
+def test_tagger_reads_addresses_whole():
+    # Made-up addresses.
+    for address in ("a.very.long.name.of.somebody@bücher.example", "x1" + "y" * 50 + "2z@" + "ü" * 40 + ".example"):
+        text = f"{filler(9, 1)} {address}\n{filler(9, 2)}"
+        at = text.index(address)
+        assert [(a <= at, b >= at + len(address)) for a, b in pii._stretches(text)] == [(True, True)]
+
+
 def test_tagger_labels_unseen_windows(tagger):
     x, gold = pii.labelled_windows([filler(80, 999)], 300, seed=11)
     assert (tagger.best_path(tagger.scores(x)) == gold).mean() > 0.97
