@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, fingerprints, language_id, license_scan, packing, pii, simhash, suffix_dedup, token_counts, topk_search
+from tessera.llm import (
+    bpe, fingerprints, language_id, license_scan, packing, phrases, pii, secrets, simhash, suffix_dedup, token_counts, topk_search,
+)
 from tessera.sources.tables import read_table
 
 ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
@@ -96,3 +98,21 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the bytes of 100-byte strings that stood earlier."""
     found = suffix_dedup.without_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that most exceed chance, of those that occur
+    100 times or more."""
+    return phrases.collocations(read_table(spark, folder, "documents"), min_count=100, depth=5, top=2000)
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind of the plain patterns, and all places."""
+    found = read_table(spark, folder, "documents").select("doc_id", secrets.spans(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda s: ~s["added"])
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count(r.kind) for r in secrets.RULES if not r.added),
+        F.sha2(pii.listed(plain), 256).alias("base_sha256"),
+        pii.listed(F.col("found")).alias("spans"),
+    )
