@@ -54,16 +54,44 @@ def test_groups_of_near_duplicates_equal_brute_force(spark, texts):
     assert {tuple(r) for r in found.collect()} == {(i, f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, group, strict=True))}
 
 
-@pytest.mark.parametrize("bits", [0, 1, 3, 4, 6])
-def test_no_close_pair_is_missed(spark, bits):
+def around(value, most, rng):
+    return value ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, most)))
+
+
+def signed(values):
+    return sorted({v - (1 << 64) if v >> 63 else v for v in values})
+
+
+def joined(links, values):
+    """The smallest member of each value's group."""
+    group = {v: v for v in values}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(group[a], group[b])
+            changed |= group[a] != low or group[b] != low
+            group[a] = group[b] = low
+    return group
+
+
+@pytest.mark.parametrize(("bits", "crowded"), [(0, 2048), (2, 2048), (4, 2048), (6, 2048), (0, 3), (2, 3), (4, 3)])
+def test_links_join_all_close_pairs_and_no_others(spark, bits, crowded):
     rng = random.Random(bits)
-    values = [rng.getrandbits(64) for _ in range(60)]
-    values += [v ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 7))) for v in values for _ in range(3)]
-    signed = sorted({v - (1 << 64) if v >> 63 else v for v in [*values, 0, 1, (1 << 64) - 1]})
-    df = spark.createDataFrame([(v,) for v in signed], "fingerprint bigint")
-    found = {tuple(r) for r in simhash.close_fingerprints(df, bits).collect()}
+    values = [rng.getrandbits(64) for _ in range(40)]
+    values += [around(v, 7, rng) for v in values for _ in range(3)] + [around(values[0], 3, rng) for _ in range(60)]
+    values = signed([*values, 0, 1, (1 << 64) - 1])
+    df = spark.createDataFrame([(v,) for v in values], "fingerprint bigint").repartition(3)
+    found = [tuple(r) for r in simhash.linked_fingerprints(df, bits, crowded).collect()]
     near = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= bits
-    assert found == {(a, b) for i, a in enumerate(signed) for b in signed[i + 1 :] if near(a, b)}
+    assert joined(found, values) == joined([(a, b) for i, a in enumerate(values) for b in values[i + 1 :] if near(a, b)], values)
+
+
+def test_links_grow_with_a_group_not_with_its_square(spark):
+    rng = random.Random(8)
+    values = signed(around(1 << 40, 2, rng) for _ in range(3000))
+    links = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint bigint"), 4).count()
+    assert len(values) > 1000 and links < 100 * len(values)
 
 
 def test_components_of_chains_stars_and_loops(spark):
