@@ -4,15 +4,17 @@ Texts are cut into pieces at punctuation and line ends, and pieces into words; A
 phrase's count is taken from a suffix tree over words, cut off at ``depth`` words, which is never
 built as a whole:
 
-1. One pass counts words and word pairs in a table of hashed buckets. A bucket below ``min_count``
-   holds nothing frequent, so suffixes end where such a pair begins. The table has a fixed size.
-2. The same table tells how many suffixes start with each bucket of prefixes. Prefixes are grouped
-   until a group reaches ``GROUP_SUFFIXES``; one bucket above that is split by the words that follow.
-3. A second pass sends every suffix to its group, equal ones of a block as one row with a count. Each
+1. Two passes count words and pairs, then longer phrases made of frequent pairs, in tables of hashed
+   buckets. A bucket below ``min_count`` holds nothing frequent, so suffixes end where it would be
+   entered. The tables have a fixed size.
+2. They also tell how many suffixes start with each word. Words are grouped until a group reaches
+   ``GROUP_SUFFIXES``; suffixes of more common words are grouped by their first two words, and
+   those of more common pairs are spread.
+3. A last pass sends every suffix to its group, equal ones of a block as one row with a count. Each
    group's subtrees are read off its sorted suffixes, a node at a time, so they never lie in memory.
 
-What a group knows only in part (the shortest prefixes, and split ones) is added up at the end. All
-counts are exact: the table only spares work, however crowded it gets.
+What a group knows only in part (the root, and the first nodes of split words) is added up at the end.
+All counts are exact: the tables only spare work, however crowded they get.
 
 Null texts count as empty, a null language as ``und``. An empty table gives no phrases."""
 
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.workers import tidy
 from tessera.sources.store import saved
 
 #: Buckets of the hashed table, as a power of two; those that are packed into groups together; and those sent as one row.
@@ -93,12 +96,30 @@ def blocks(texts: Iterable[bytes], lang: str, depth: int, size: int = BLOCK_BYTE
         yield block()
 
 
-def _buckets(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of every word and of every word with the next one, and whether there is a next one."""
-    following = np.append(block.hashes[1:], np.uint64(0))
-    has_next = block.is_word & np.append(block.is_word[1:], False)
-    place = lambda h: (h * _MIX >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-    return place(block.hashes), place((block.hashes * _NEXT + following) ^ (following >> np.uint64(31))), has_next
+def _phrases(block: Block, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of 1 to ``depth`` words: a hash of the one at each place, and where there is one."""
+    hashes, whole = block.hashes, block.is_word
+    yield hashes, whole
+    for d in range(1, depth):
+        hashes = hashes * _NEXT + np.append(block.hashes[d:], np.zeros(min(d, len(hashes)), np.uint64))
+        hashes = hashes ^ hashes >> np.uint64(31)
+        whole = whole & _ahead(block.is_word, d)
+        yield hashes, whole
+
+
+def _ahead(flags: np.ndarray, d: int) -> np.ndarray:
+    """The flag ``d`` places on, false beyond the end."""
+    return np.append(flags[d:], np.zeros(min(d, len(flags)), bool))
+
+
+def _place(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes * _MIX >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _short_buckets(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of the word and of the pair at each place, in the table's two halves, and where there is a pair."""
+    (word, _), (pair, has_next) = _phrases(block, 2)
+    return _place(word, TABLE_BITS - 1), _place(pair, TABLE_BITS - 1) + (1 << TABLE_BITS - 1), has_next
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -109,24 +130,40 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[
 
 
 class Frequent(NamedTuple):
-    """What the first pass leaves: the buckets that reach ``min_count``, and each slot's group."""
+    """What the counting passes leave: the buckets of short and of longer phrases that reach
+    ``min_count``, and for each slot of short ones its first group and how many groups it needs."""
 
-    buckets: np.ndarray
+    short: np.ndarray
+    longer: np.ndarray
     first_group: np.ndarray
     parts: np.ndarray
 
-
-def frequent_buckets(docs: DataFrame, min_count: int, depth: int, group_suffixes: int = GROUP_SUFFIXES) -> Frequent:
-    """Counts words and word pairs of ``docs (lang, text)`` by bucket. The driver gets one bit a
-    bucket and one number a slot, about a megabyte whatever the corpus holds."""
+    def lengths(self, block: Block, depth: int) -> np.ndarray:
+        """How many words of the suffix at each place may be a frequent phrase; 0 for rare words."""
+        word, pair, has_next = _short_buckets(block)
+        goes_on = has_next & self.short[pair]
+        alive = block.counted & self.short[word]
+        length = alive.astype(np.int8)
+        for d, (hashes, _) in enumerate(_phrases(block, depth)):
+            if d:
+                alive = alive & _ahead(goes_on, d - 1)
+                if d > 1:
+                    alive = alive & self.longer[_place(hashes, TABLE_BITS)]
+                length += alive
+        return length
+
+
+def _bucket_totals(docs: DataFrame, depth: int, buckets: Callable[[Block], Iterable[np.ndarray]], min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often ``buckets`` names each bucket over all blocks of ``docs (lang, text)``: whether it
+    reaches ``min_count``, and the totals of slots. The driver gets one bit a bucket and one number a
+    slot, about a megabyte whatever the corpus holds."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << TABLE_BITS, np.int64)
         for lang, texts in _by_language(batches):
             for block in blocks(texts, lang, depth):
-                word, pair, has_next = _buckets(block)
-                table += np.bincount(word[block.counted], minlength=len(table))
-                table += np.bincount(pair[block.counted & has_next], minlength=len(table))
+                for named in buckets(block):
+                    table += np.bincount(named, minlength=len(table))
         for at, part in enumerate(table.reshape(-1, 1 << SLICE_BITS)):
             if part.any():
                 yield pa.RecordBatch.from_pydict({"slice": [at], "counts": [pa.compress(part.tobytes(), "zstd", asbytes=True)]})
@@ -140,67 +177,88 @@ def frequent_buckets(docs: DataFrame, min_count: int, depth: int, group_suffixes
             bits, sizes = np.packbits(counts >= min_count), counts.reshape(-1, 1 << SLOT_BITS).sum(axis=1)
             yield pa.RecordBatch.from_pydict({"slice": [at], "bits": [bits.tobytes()], "sizes": [sizes.tobytes()]})
 
-    counted = docs.mapInArrow(count, "slice bigint, counts binary").repartition("slice")
+    counted = docs.mapInArrow(lambda batches: tidy(count(batches)), "slice bigint, counts binary").repartition("slice")
     found = np.zeros((1 << TABLE_BITS - SLICE_BITS, 1 << SLICE_BITS), bool)
     sizes = np.zeros((len(found), 1 << SLICE_BITS - SLOT_BITS), np.int64)
     for row in counted.mapInArrow(add, "slice bigint, bits binary, sizes binary").collect():
         found[row["slice"]] = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
         sizes[row["slice"]] = np.frombuffer(row["sizes"], np.int64)
-    sizes = sizes.ravel()
-    return Frequent(found.ravel(), (sizes.cumsum() - sizes) // group_suffixes, 1 + sizes // group_suffixes)
+    return found.ravel(), sizes.ravel()
+
+
+def frequent_buckets(docs: DataFrame, min_count: int, depth: int, group_suffixes: int = GROUP_SUFFIXES) -> Frequent:
+    def short(block: Block) -> Iterator[np.ndarray]:
+        word, pair, has_next = _short_buckets(block)
+        yield word[block.counted]
+        yield pair[block.counted & has_next]
+
+    found, sizes = _bucket_totals(docs, depth, short, min_count)
+    every = Frequent(found, np.ones(1 << TABLE_BITS, bool), (sizes.cumsum() - sizes) // group_suffixes, 1 + sizes // group_suffixes)
+
+    def longer(block: Block) -> Iterator[np.ndarray]:
+        # Only phrases whose pairs are all frequent can be frequent themselves.
+        length = every.lengths(block, depth)
+        for d, (hashes, _) in enumerate(_phrases(block, depth)):
+            if d > 1:
+                yield _place(hashes[length > d], TABLE_BITS)
+
+    return every._replace(longer=_bucket_totals(docs, depth, longer, min_count)[0]) if depth > 2 else every
 
 
 def _suffixes(block: Block, frequent: Frequent, depth: int) -> dict[str, object]:
-    """The block's suffixes, equal ones once with their count. Each word is followed by a blank, so
-    that all suffixes under a node stand together when sorted. Rare words count for the empty one."""
-    word, pair, has_next = _buckets(block)
-    goes_on = np.append(has_next & frequent.buckets[pair], np.zeros(depth, bool))
-    alive = block.counted & frequent.buckets[word]
-    rare, starts = int((block.counted & ~alive).sum()), np.flatnonzero(alive)
-    alive = np.ones(len(starts), bool)
+    """The block's suffixes as far as they may be frequent, equal ones once with their count. Each word
+    is followed by a blank, so that all suffixes under a node stand together when sorted. Rare words
+    count for the empty one. Nodes of ``cut`` words and more lie in the suffix's group as a whole."""
+    length = frequent.lengths(block, depth)
+    starts = np.flatnonzero(length)
     columns, key = [], np.zeros(len(starts), np.int64)
     for d in range(depth):
-        alive = alive & goes_on[starts + d - 1] if d else alive
-        columns.append(np.where(alive, block.ids[np.minimum(starts + d, len(block.ids) - 1)], -1))
+        columns.append(np.where(length[starts] > d, block.ids[np.minimum(starts + d, len(block.ids) - 1)], -1))
         key = pd.factorize(key * (len(block.words) + 1) + columns[-1] + 1)[0]
     counts = np.bincount(key)
     one = np.empty(len(counts), np.int64)
     one[key] = np.arange(len(key))
-    columns = [c[one] for c in columns]
+    starts, columns = starts[one], [c[one] for c in columns]
     texts = [block.words.take(pa.array(c, mask=c < 0)) for c in columns]
     joined = pc.binary_join_element_wise(*texts, pa.scalar(b""), pa.scalar(b" "), null_handling="skip")
-    slot = np.where(columns[1] >= 0, pair[starts[one]], word[starts[one]]) >> SLOT_BITS if depth > 1 else word[starts[one]] >> SLOT_BITS
-    whole = np.zeros(len(one), np.uint64)
+
+    word, pair, _ = _short_buckets(block)
+    word, pair = word[starts] >> SLOT_BITS, pair[starts] >> SLOT_BITS
+    by_pair = frequent.parts[word] > 1
+    by_all = by_pair & (length[starts] > 1) & (frequent.parts[pair] > 1)
+    whole = np.zeros(len(starts), np.uint64)
     for d, c in enumerate(columns):
-        whole = whole * _NEXT + np.where(c >= 0, block.hashes[np.minimum(starts[one] + d, len(block.ids) - 1)], np.uint64(1))
-    parts = frequent.parts[slot]
-    group = frequent.first_group[slot] + ((whole * _MIX >> np.uint64(32)).astype(np.int64) % parts)
+        whole = whole * _NEXT + np.where(c >= 0, block.hashes[np.minimum(starts + d, len(block.ids) - 1)], np.uint64(1))
+    spread = _place(whole, 32) % np.where(by_all, frequent.parts[pair], 1)
+    part = frequent.first_group[np.where(by_pair & (length[starts] > 1), pair, word)] + spread
+    cut = np.where(by_all, depth + 1, np.where(by_pair, 2, 1))
     return {
-        "part": np.append(group, 0), "split": np.append(parts > 1, False), "n": np.append(counts, rare),
+        "part": np.append(part, 0), "cut": np.append(cut, 1), "n": np.append(counts, int((block.counted & (length == 0)).sum())),
         "suffix": pa.concat_arrays([joined.cast(pa.string()), pa.array([""])]),
     }
 
 
-def node_totals(rows: Iterable[tuple[str, str, int, bool]], min_count: int) -> Iterator[tuple[str, str, int]]:
-    """``lang, phrase, n`` of the nodes above suffixes ``(lang, suffix, n, split)``, which come in
-    order. Only the open path is held. Nodes that are whole here are left out below ``min_count``."""
+def node_totals(rows: Iterable[tuple[str, str, int, int]], min_count: int) -> Iterator[tuple[str, str, int]]:
+    """``lang, phrase, n`` of the nodes above suffixes ``(lang, suffix, n, cut)``, which come in order.
+    Only the open path is held. Nodes of ``cut`` words or more are whole here, and left out below
+    ``min_count``."""
     path: list[str] = []
-    totals, open_lang, open_split = [0], None, False
+    totals, open_lang, open_cut = [0], None, 0
 
     def closed(down_to: int) -> Iterator[tuple[str, str, int]]:
         while len(path) > down_to:
             total = totals.pop()
             totals[-1] += total
-            if total >= min_count or len(path) < 2 or open_split:
+            if total >= min_count or len(path) < open_cut:
                 yield open_lang, " ".join(path), total
             path.pop()
 
-    for lang, suffix, n, split in rows:
-        if (lang, split) != (open_lang, open_split):
+    for lang, suffix, n, cut in rows:
+        if (lang, cut) != (open_lang, open_cut):
             yield from closed(0)
             if open_lang is not None:
                 yield open_lang, "", totals[0]
-            totals, open_lang, open_split = [0], lang, split
+            totals, open_lang, open_cut = [0], lang, cut
         words = suffix.split(" ")[:-1]
         same = 0
         for a, b in zip(path, words):
@@ -232,7 +290,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, depth: int = 5, *, text
                 yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(found["n"])), **found})
 
     def totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaves = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("lang", "suffix", "n", "split")), strict=True))
+        leaves = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("lang", "suffix", "n", "cut")), strict=True))
         out: list[tuple[str, str, int]] = []
         for node in node_totals(leaves, min_count):
             out.append(node)
@@ -242,9 +300,9 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, depth: int = 5, *, text
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["lang", "phrase", "n"])
 
-    sent = rows.mapInArrow(suffixes, "lang string, part bigint, split boolean, n bigint, suffix string")
-    in_order = sent.repartition("part").sortWithinPartitions("split", "lang", "suffix")
-    nodes = in_order.mapInArrow(totals, "lang string, phrase string, n bigint")
+    sent = rows.mapInArrow(lambda batches: tidy(suffixes(batches)), "lang string, part bigint, cut bigint, n bigint, suffix string")
+    in_order = sent.repartition("part").sortWithinPartitions("cut", "lang", "suffix")
+    nodes = in_order.mapInArrow(lambda batches: tidy(totals(batches)), "lang string, phrase string, n bigint")
     return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
 
 

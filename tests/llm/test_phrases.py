@@ -81,7 +81,8 @@ def test_collocations_equal_a_plain_search(spark, rows):
 def test_long_texts_are_cut_without_losing_a_phrase():
     text = " ".join(t for _, t, *_ in texts(5, 60)).encode()
     slots = 1 << phrases.TABLE_BITS - phrases.SLOT_BITS
-    all_frequent = phrases.Frequent(np.ones(1 << phrases.TABLE_BITS, bool), np.zeros(slots, int), np.ones(slots, int))
+    every = np.ones(1 << phrases.TABLE_BITS, bool)
+    all_frequent = phrases.Frequent(every, every, np.zeros(slots, int), np.ones(slots, int))
 
     def suffixes(size):
         out = Counter()
