@@ -12,7 +12,9 @@ Places are code points, ends exclusive. Null texts count as empty and hold nothi
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.char_tagger import PADDING, Tagger, symbols
+from tessera.llm.workers import tidy
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,added:boolean>>"
@@ -201,16 +204,30 @@ def _tag(tagger: Tagger, texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+class _Taken:
+    """A text's spans by start, so that those of a stretch are found without looking at all."""
+
+    def __init__(self, spans: list[Span]):
+        self.spans = sorted(spans, key=lambda s: s.start)
+        self.starts = [s.start for s in self.spans]
+        self.reached = list(accumulate((s.end for s in self.spans), max))
+
+    def within(self, start: int, end: int) -> list[Span]:
+        first, last = bisect_right(self.reached, start), bisect_left(self.starts, end)
+        return [s for s in self.spans[first:last] if s.end > start]
+
+
 def find(tagger: Tagger | None, texts: list[str]) -> list[list[Span]]:
     """All spans of each text, by kind and start; those of the tagger don't overlap others."""
     found = [patterned(t) for t in texts]
     if tagger is None:
         return found
     places = [(i, a, b) for i, t in enumerate(texts) for a, b in _stretches(t)]
+    taken_in = [_Taken(spans) for spans in found]
     for at in range(0, len(places), 2048):
         part = places[at : at + 2048]
         for (i, a, b), tags in zip(part, _tag(tagger, [texts[i][a:b] for i, a, b in part]), strict=True):
-            taken = [s for s in found[i] if s.end > a and s.start < b]
+            taken = taken_in[i].within(a, b)
             edges = np.flatnonzero(np.diff((tags + 1) // 2, prepend=0, append=0) | np.append(tags % 2, 0))
             for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 value = texts[i][a + start : a + end].rstrip(" .-()")
@@ -224,8 +241,8 @@ def spans(text: Column, tagger: Tagger | None) -> Column:
     """An array of ``kind, start, end, added`` (found by the tagger alone), by kind and start."""
 
     @F.pandas_udf(SPANS)
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([[s._asdict() for s in found] for found in find(tagger, texts.to_list())])
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return tidy(pd.Series([[s._asdict() for s in found] for found in find(tagger, texts.to_list())]) for texts in batches)
 
     return of(F.coalesce(text, F.lit("")))
 
@@ -234,8 +251,7 @@ def redacted(text: Column, tagger: Tagger | None) -> Column:
     """The text with each span replaced by its kind in brackets, such as ``[EMAIL]``; spans that
     overlap are replaced as one, named after the first. Null stays null."""
 
-    @F.pandas_udf("string")
-    def of(texts: pd.Series) -> pd.Series:
+    def mask(texts: pd.Series) -> pd.Series:
         out = []
         for t, found in zip(texts, find(tagger, texts.fillna("").to_list()), strict=True):
             parts, end = [], 0
@@ -246,6 +262,10 @@ def redacted(text: Column, tagger: Tagger | None) -> Column:
             out.append("".join([*parts, t[end:]]) if found else t)
         return pd.Series(out, dtype=object)
 
+    @F.pandas_udf("string")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return tidy(map(mask, batches))
+
     return of(text)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.bwt import repeated_intervals
+from tessera.llm.workers import tidy
 from tessera.sources.store import saved
 
 LENGTH = 100
@@ -137,7 +138,7 @@ def regions(texts: DataFrame, anchors_only: bool = False) -> DataFrame:
                             "start": places[piece] + start - begins[piece], "length": (end - start).astype(np.int32)}
                 yield pa.RecordBatch.from_pydict(out)
 
-    return texts.mapInArrow(found, "anchor bigint" if anchors_only else REGIONS)
+    return texts.mapInArrow(lambda batches: tidy(found(batches)), "anchor bigint" if anchors_only else REGIONS)
 
 
 def _strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -259,7 +260,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     whole = ranked.where("not first").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
     asked = ranked.where("first and differ").select(F.col("doc_id").alias("of"), "anchor", "start", "length", "common")
     contents = _contents(docs, asked.where("not common"))
-    partly = contents.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "doc_id bigint, start bigint, end bigint")
+    partly = contents.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda batches: tidy(compared(batches)), "doc_id bigint, start bigint, end bigint")
     found = whole.unionByName(partly)
     # Saved, as Spark then knows how few these mostly are, and needn't shuffle the texts for them.
     common = saved(asked.where("common"))
@@ -287,7 +288,11 @@ def _whole_characters(values: pd.Series) -> pd.Series:
 
 
 def _cut(value: Column) -> Column:
-    return F.pandas_udf(_cut_out, "n_removed long, n_spans long, kept binary")(value, "starts", "ends")
+    @F.pandas_udf("n_removed long, n_spans long, kept binary")
+    def of(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        return tidy(_cut_out(*batch) for batch in batches)
+
+    return of(value, "starts", "ends")
 
 
 def _by_document(texts: DataFrame) -> DataFrame:

@@ -210,3 +210,22 @@ def test_empty_tables(spark):
     assert none.select(pii.spans(F.col("text"), pii.train(none, windows=64))).count() == 0
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert topk_search.search(vectors, vectors, k=5).count() == 0
+
+
+def test_long_logs_take_time_in_proportion(monkeypatch):
+    """Twice the text takes about twice the steps; the addresses are made up."""
+    monkeypatch.setattr(pii, "_tag", lambda tagger, texts: [np.zeros(len(t), np.int64) for t in texts])
+    steps = []
+
+    class Counted(pii._Taken):
+        def within(self, start, end):
+            found = super().within(start, end)
+            steps[-1] += 1 + len(found)
+            return found
+
+    monkeypatch.setattr(pii, "_Taken", Counted)
+    for lines in (500, 1000):
+        steps.append(0)
+        text = "\n".join(f"10.0.{i % 256}.7 opened the page that was asked for and left" for i in range(lines))
+        assert len(pii.find(object(), [text])[0]) == lines
+    assert steps[1] < 2.2 * steps[0]
