@@ -6,8 +6,6 @@ run repeats one stage at most. All stages but the last return the columns they w
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from tessera.llm import bpe, language_id, packing, pii, queries, simhash, suffix
 from tessera.sources.store import saved
 from tessera.sources.tables import read_table
 
-BATCH_ROWS = 1000
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,13 +29,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keeps the document with the smallest id of each group of near-duplicates, and one of rows that
     repeat id and text; documents without an id stay. Rows that share an id are judged each by its
     own text."""
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"), size=4, max_bits=4)
-    dropped = groups.where("doc_id != component_id").select(
-        F.col("doc_id").alias("dropped_id"), F.col("fingerprint").alias("dropped_print")
+    rows = saved(docs.select(F.struct("*").alias("row"), simhash.fingerprint(F.col("text"), size=4).alias("print")))
+    prints = rows.select(F.col("row.doc_id").alias("doc_id"), F.col("print").alias("fingerprint")).where("doc_id is not null")
+    key = (F.col("row.doc_id") == F.col("id")) & (F.col("print") == F.col("its_print"))
+    found = simhash.groups(prints, max_bits=4).groupBy(F.col("doc_id").alias("id"), F.col("fingerprint").alias("its_print")).agg(
+        F.min("component_id").alias("first"), F.count("*").alias("n")
     )
-    rows = docs.select(F.struct("*").alias("row"), simhash.fingerprint(F.col("text"), size=4).alias("print"))
-    same = (F.col("row.doc_id") == F.col("dropped_id")) & (F.col("print") == F.col("dropped_print"))
-    return rows.join(dropped, same, "left_anti").select("row.*").dropDuplicates(["doc_id", "text"])
+    # Few documents mostly; saved, so that Spark knows it.
+    marked = saved(found.where("id != first or n > 1"))
+    kept = rows.join(marked, key, "left_anti").select("row.*")
+    repeated = rows.join(marked.where("id = first"), key, "left_semi").select("row.*")
+    return kept.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,29 +59,24 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack(docs, bpe.read_ranks(bpe.default_ranks(queries.ENGLISH_RANKS)))
 
 
-def _bounded(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
-    """The stage, with fewer rows in each batch that Spark hands to Python: documents are long, and
-    a batch is held in memory several times over."""
-
-    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
-        return stage(spark, docs, folder)
-
-    return run_stage
-
-
 STAGES = [
-    ("language", _bounded(keep_languages)),
-    ("near duplicates", _bounded(drop_near_duplicates)),
-    ("repeated text", _bounded(cut_repeats)),
-    ("personal data", _bounded(mask_personal_data)),
-    ("packing", _bounded(pack_sequences)),
+    ("language", keep_languages),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated text", cut_repeats),
+    ("personal data", mask_personal_data),
+    ("packing", pack_sequences),
 ]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The packed sequences of the folder's ``documents``."""
-    docs = read_table(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, folder))
-    return docs
+    """The packed sequences of the folder's ``documents``. While it runs, Spark hands Python fewer rows
+    at once: documents are long, and a batch is held in memory several times over."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        docs = read_table(spark, folder, "documents")
+        for _, stage in STAGES:
+            docs = saved(stage(spark, docs, folder))
+        return docs
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
