@@ -81,7 +81,8 @@ def anchors(html: Column) -> Column:
     def of(pages: pd.Series) -> pd.Series:
         return pd.Series([page_anchors(p) for p in pages])
 
-    return of(F.coalesce(html, F.lit("")))
+    # Called non-deterministic, so that Spark doesn't copy the call into every use of its result.
+    return of.asNondeterministic()(F.coalesce(html, F.lit("")))
 
 
 def keep_link(text: Column, href: Column, char_class: str = CJK_CLASS) -> Column:

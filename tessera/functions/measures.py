@@ -97,7 +97,9 @@ def category_mean_array(vectors: DataFrame) -> Column:
     Summed with a distributed aggregate over the long form, then folded into one array whose
     size is the category count."""
     long = vectors.select(F.posexplode("ratings").alias("_i", "_r"))
-    means = long.groupBy("_i").agg(F.avg("_r").alias("_m"))
+    # The average of equal values may miss them by its last digit.
+    mean = F.when(F.min("_r") == F.max("_r"), F.min("_r")).otherwise(F.avg("_r"))
+    means = long.groupBy("_i").agg(mean.alias("_m"))
     return means.select(
         F.transform(F.array_sort(F.collect_list(F.struct("_i", "_m"))), lambda s: s["_m"])
     ).scalar()

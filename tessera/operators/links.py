@@ -4,9 +4,9 @@ Pages ``(fetch_id, url, html, version, ...)`` are matched to the school sheet on
 url (the sheet row with the largest ``sheet_order`` wins), their anchors are extracted, filtered,
 and turned into one record per kept link.
 
-Scale notes: anchors are extracted where a page is scanned, so only links take part in removing
-repeated deliveries and in the join with the sheet. A page's HTML is shuffled once, and only for
-records that carry it. The sheet side is reduced to one row per url (partial ``max_by``) before the
+Scale notes: anchors are extracted where a page is scanned, once, so only links take part in the join
+with the sheet and in removing repeated deliveries. A page's HTML goes with its links, and only for
+records that carry it and pages that have any. The sheet side is reduced to one row per url (partial ``max_by``) before the
 join, so a url listed many times never fans out."""
 
 from __future__ import annotations
@@ -72,8 +72,8 @@ def with_seeds(linked: DataFrame, sheet: DataFrame) -> DataFrame:
 def matched_pages(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS, dedupe: bool = True,
                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Pages with kept links, joined to their seed, one row per fetch when ``dedupe``."""
-    linked = page_links(pages, char_class=char_class, carry=carry)
-    return with_seeds(linked.dropDuplicates(["fetch_id"]) if dedupe else linked, sheet)
+    linked = with_seeds(page_links(pages, char_class=char_class, carry=carry), sheet)
+    return linked.dropDuplicates(["fetch_id"]) if dedupe else linked
 
 
 def page_bodies(pages: DataFrame) -> DataFrame:
@@ -89,15 +89,13 @@ def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_
     unless ``with_page``), school_belong, school_location, school_level, school_type, t_text,
     t_url. ``resolve`` resolves hrefs as relative references instead of concatenating them to the
     page url."""
-    matched = matched_pages(pages, sheet, char_class=char_class, dedupe=dedupe)
-    return records(matched, page_bodies(pages) if with_page else None, resolve=resolve)
+    matched = matched_pages(pages, sheet, char_class=char_class, dedupe=dedupe, carry=("html",) if with_page else ())
+    return records(matched, resolve=resolve)
 
 
-def records(matched: DataFrame, bodies: DataFrame | None = None, *, resolve: bool = False) -> DataFrame:
-    """``link_records`` of pages that are matched already."""
+def records(matched: DataFrame, *, resolve: bool = False) -> DataFrame:
+    """``link_records`` of pages that are matched already, with their HTML if they carry it."""
     rec = matched.withColumn("_l", F.explode("_links"))
-    if bodies is not None:
-        rec = rec.join(bodies, "fetch_id")
     target = H.resolve_url(F.col("url"), F.col("_l.href")) if resolve else H.concat_url(F.col("url"), F.col("_l.href"))
     return rec.select(
         "fetch_id",
@@ -106,7 +104,7 @@ def records(matched: DataFrame, bodies: DataFrame | None = None, *, resolve: boo
         "school_id",
         F.col("name").alias("school_name"),
         F.col("url").alias("school_url"),
-        (F.lit(None).cast("string") if bodies is None else F.col("html")).alias("school_html"),
+        (F.col("html") if "html" in matched.columns else F.lit(None).cast("string")).alias("school_html"),
         F.col("belong").alias("school_belong"),
         F.col("location").alias("school_location"),
         F.col("level").alias("school_level"),
@@ -152,3 +150,36 @@ def crawl_report(pages: DataFrame, sheet: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("_n") > 0, F.col("school_id"))).alias("schools"),
     )
     return report.join(new, "version", "left").withColumn("new_schools", F.coalesce("new_schools", F.lit(0)).cast("bigint"))
+
+
+def _host(url):
+    """The text between the first ``//`` and the end of the host, A-Z in lower case; null if there is none."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.nullif(F.translate(F.regexp_extract(url, r"//([^/?#\s]*)", 1), letters, letters.lower()), F.lit(""))
+
+
+def sheet_coverage(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS) -> DataFrame:
+    """``(sheet_order, name, url, pages, links, last_version, stray_pages)`` per sheet row: fetches
+    matched to it, their kept links, the last version that gave any, and fetches that match no row but
+    come from its host. Of rows that share a url the last one counts."""
+    kept = F.filter(H.anchors(F.col("html")), lambda a: H.keep_link(a["text"], a["href"], char_class))
+    fetches = pages.select("fetch_id", "url", "version", F.size(kept).alias("_n")).dropDuplicates(["fetch_id"])
+    owners = sheet.where("url is not null").groupBy("url").agg(F.max("sheet_order").alias("sheet_order"))
+    by_url = fetches.groupBy("url").agg(
+        F.count("*").alias("pages"), F.sum("_n").alias("links"), F.max(F.when(F.col("_n") > 0, F.col("version"))).alias("last_version")
+    ).join(owners, "url", "left")
+    credited = by_url.where("sheet_order is not null").drop("url")
+    strays = by_url.where("sheet_order is null").groupBy(_host(F.col("url")).alias("_host")).agg(F.sum("pages").alias("stray_pages"))
+    rows = sheet.select("sheet_order", "name", "url", _host(F.col("url")).alias("_host"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return rows.join(credited, "sheet_order", "left").join(strays, "_host", "left").select(
+        "sheet_order", "name", "url", count("pages"), count("links"), "last_version", count("stray_pages")
+    )
+
+
+def links_between(pages: DataFrame, sheet: DataFrame) -> DataFrame:
+    """``(source, target)``: codes of schools of which one's page links to the other's sheet url exactly,
+    once for each link. Null where a sheet row has no code."""
+    found = link_records(pages, sheet, dedupe=False).select(F.col("school_id").cast("bigint").alias("source"), F.col("t_url").alias("_seed_url"))
+    seeds = seeds_by_url(sheet).select("_seed_url", F.col("school_id").cast("bigint").alias("target"))
+    return found.distinct().join(seeds, "_seed_url").select("source", "target")

@@ -45,18 +45,22 @@ def unservable_requests(offerings: DataFrame, matrix: DataFrame, cat: DataFrame)
     )
 
 
-def fused_order(matrix: DataFrame, neighbours: DataFrame, cells: DataFrame, ties: str = "first") -> DataFrame:
+def fused_order(matrix: DataFrame, neighbours: DataFrame, cells: DataFrame, ties: str = "first",
+                own_ratings: DataFrame | None = None) -> DataFrame:
     """``(school_id, class_id, neighbour_id, rank, closeness, order_pos, fused, position)`` for
     every requested (u, c) in ``cells`` and every neighbour of u.
 
     ``ties="first"``: order_pos is the closeness position (desc, ties by rank) and fused is the
     integer ``(K-k+1)(K-p+1)``. ``ties="average"``: order_pos is the ascending closeness rank
     with ties sharing their mean (a double) and fused is ``(K-k+1) * a``.
+
+    ``own_ratings`` has u's ratings if ``school_id`` stands for more than a school there, such as a
+    school and a measure; ``matrix`` then serves the neighbours alone.
     """
     nb = neighbours.select("school_id", "rank", "neighbour_id").withColumn(
         "K", F.count(F.lit(1)).over(Window.partitionBy("school_id"))
     )
-    own = matrix.select("school_id", F.col("c_code").alias("class_id"), F.col("rating").alias("_ru")).join(
+    own = (matrix if own_ratings is None else own_ratings).select("school_id", F.col("c_code").alias("class_id"), F.col("rating").alias("_ru")).join(
         cells.select("school_id", "class_id").distinct(), ["school_id", "class_id"], "left_semi"
     )
     theirs = matrix.select(F.col("school_id").alias("neighbour_id"), F.col("c_code").alias("class_id"), F.col("rating").alias("_rv"))

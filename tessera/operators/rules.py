@@ -30,6 +30,13 @@ def baskets(offerings: DataFrame, entity: str = "school_id", category: str = "cl
     return grouped.withColumn("mcode_set", F.array_join("items", ","))
 
 
+def catalog_baskets(offerings: DataFrame, cat: DataFrame) -> DataFrame:
+    """``(school_id, class_id, items)``: what each entity offers of the catalog, in order by code point.
+    Entities that offer nothing of a category have no row for it."""
+    offered = offerings.select("school_id", "class_id", "mcode").join(cat, ["class_id", "mcode"], "left_semi")
+    return offered.groupBy("school_id", "class_id").agg(F.array_sort(F.collect_set("mcode")).alias("items"))
+
+
 def catalog(catalog_rows: DataFrame, category: str = "class_id", item: str = "mcode") -> DataFrame:
     """Distinct ``(class_id, mcode)`` catalog items."""
     return catalog_rows.select(F.col(category).alias("class_id"), F.col(item).alias("mcode")).distinct()
@@ -117,3 +124,20 @@ def ranked_consequents(trans: DataFrame, cat: DataFrame) -> DataFrame:
 def major_rules(trans: DataFrame, cat: DataFrame) -> DataFrame:
     """The stored rule table: ``(class_id, mcode, confidence)`` with the ordered list joined by ','."""
     return ranked_consequents(trans, cat).select("class_id", "mcode", F.array_join("rules", ",").alias("confidence"))
+
+
+def suggestions(basket_rows: DataFrame, confidence: DataFrame) -> DataFrame:
+    """``(school_id, class_id, mcode, antecedent, confidence)``: for each of ``basket_rows
+    (school_id, class_id, items)`` the items it lacks that a rule leads to from one it holds, with the
+    strongest such rule (the first antecedent by code among equals).
+
+    Equal baskets get the same items, so rules are applied to distinct ones only."""
+    distinct = basket_rows.select("class_id", "items").distinct()
+    rules = confidence.where("confidence > 0").select("class_id", F.col("mcode").alias("antecedent"), "consequent", "confidence")
+    led = distinct.select("class_id", "items", F.explode("items").alias("antecedent")).join(rules, ["class_id", "antecedent"])
+    best = led.where(~F.array_contains("items", F.col("consequent"))).groupBy("class_id", "items", "consequent").agg(
+        F.min(F.struct((-F.col("confidence")).alias("c"), "antecedent")).alias("_b")
+    )
+    return basket_rows.join(best, ["class_id", "items"]).select(
+        "school_id", "class_id", F.col("consequent").alias("mcode"), "_b.antecedent", (-F.col("_b.c")).alias("confidence")
+    )

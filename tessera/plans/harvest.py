@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import links as L
 from tessera.operators import profiles as P
+from tessera.operators.link_rank import link_rank
 from tessera.sources.tables import Tables
 
 SAMPLE_SIZE = 10
@@ -99,3 +100,16 @@ def crawl_report(spark: SparkSession, root: str) -> DataFrame:
     """What each crawl run fetched, lost and found."""
     t = Tables(spark, root)
     return L.crawl_report(t.home_pages, t.school_sheet)
+
+
+def sheet_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """What the crawls got from each row of the school sheet."""
+    t = Tables(spark, root)
+    return L.sheet_coverage(t.home_pages, t.school_sheet)
+
+
+def school_link_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Schools by the links between their home pages."""
+    t = Tables(spark, root)
+    ranked = link_rank(t.school_sheet.select(F.col("school_code").alias("node")), L.links_between(t.home_pages, t.school_sheet))
+    return ranked.withColumnRenamed("node", "school_id")

@@ -22,6 +22,7 @@ from tessera.operators import recommend as C
 from tessera.operators import rules as A
 from tessera.operators import similarity as S
 from tessera.operators import tile_kernel as T
+from tessera.operators.itemsets import frequent_sets
 from tessera.sources.tables import Tables
 
 DEFAULT_K = 20
@@ -122,6 +123,17 @@ class Recommender:
         order = C.fused_order(self.matrix, self.neighbours(measure, k), self.requests, ties)
         return C.structured(self.requests, order, self.baskets, self.rule_lists(distinct_baskets))
 
+    def recommendations_for(self, cases: DataFrame, lists: DataFrame) -> DataFrame:
+        """``(*cases, class_id, mcode, recommend)``: recommendations from several neighbour lists to a
+        school. ``cases`` has a school_id and columns that tell its lists apart; ``lists`` has the same
+        columns and ``rank, neighbour_id``. One plan serves all, keyed by the case."""
+        key = F.struct(*cases.columns).alias("school_id")
+        requests = self.requests.join(cases, "school_id").select(key, "class_id", "mcode")
+        own = self.matrix.join(cases, "school_id").select(key, "c_code", "rating")
+        order = C.fused_order(self.matrix, lists.select(key, "rank", "neighbour_id"), requests, "first", own)
+        found = C.encode(C.structured(requests, order, self.baskets, self.rule_lists(True)))
+        return found.select(*(F.col("school_id")[c].alias(c) for c in cases.columns), "class_id", "mcode", "recommend")
+
     def recommendations(self, **kw) -> DataFrame:
         return C.encode(self.recommendations_structured(**kw))
 
@@ -274,6 +286,19 @@ def rule_confidence(spark: SparkSession, root: str) -> DataFrame:
     return A.rule_confidence(rec.transactions(True), rec.catalog).drop("pairs")
 
 
+def frequent_major_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of majors that at least a tenth of a discipline's schools offer together."""
+    rec = Recommender(spark, root)
+    return frequent_sets(A.catalog_baskets(rec.tables.all_college_major, rec.catalog), percent=10)
+
+
+def rule_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Majors that the rules link to those a school offers, graded or not."""
+    rec = Recommender(spark, root)
+    offered = A.catalog_baskets(rec.tables.all_college_major, rec.catalog)
+    return A.suggestions(offered, A.rule_confidence(rec.transactions(True), rec.catalog))
+
+
 # ---------------------------------------------------------------- recommendations
 
 
@@ -300,13 +325,9 @@ def recommendations_every_basket(spark: SparkSession, root: str) -> DataFrame:
 def recommendations_all_measures(spark: SparkSession, root: str) -> DataFrame:
     """The recommendations under each measure, from one pass of scoring."""
     rec = Recommender(spark, root)
-    lists = rec._keep(rec.neighbour_lists(M.MEASURE_NAMES, DEFAULT_K))
-    requests, rules, out = rec._keep(rec.requests), rec._keep(rec.rule_lists(True)), None
-    for m in M.MEASURE_NAMES:
-        order = C.fused_order(rec.matrix, lists.where(F.col("measure") == m).drop("measure"), requests, "first")
-        found = C.encode(C.structured(requests, order, rec.baskets, rules)).select(F.lit(m).alias("measure"), "*")
-        out = found if out is None else out.unionByName(found)
-    return out
+    every = F.explode(F.array(*map(F.lit, M.MEASURE_NAMES))).alias("measure")
+    cases = rec.vectors.select(every, "school_id")
+    return rec.recommendations_for(cases, rec.neighbour_lists(M.MEASURE_NAMES, DEFAULT_K))
 
 
 def new_major_suggestions(spark: SparkSession, root: str) -> DataFrame:
@@ -372,6 +393,17 @@ def requested_neighbours(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def requested_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations for every valid request, from the neighbours that it asks for. Equal requests
+    are worked out once."""
+    rec = Recommender(spark, root)
+    valid = _request_validity(rec).where(F.col("reason").isNull()).select("request_id", "school_id", "measure", "k")
+    cases = valid.select("school_id", "measure", "k").distinct()
+    lists = cases.join(rec.neighbours_of(cases, M.MEASURE_NAMES), ["school_id", "measure"]).where(F.col("rank") <= F.col("k"))
+    found = rec.recommendations_for(cases, lists)
+    return valid.join(found, ["school_id", "measure", "k"]).select("request_id", "school_id", "class_id", "mcode", "recommend")
+
+
 def approx_top_k_neighbours(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
     """Approximate IER top-k from candidate pairs; see ``tessera.operators.candidates``."""
     from tessera.operators.candidates import approx_top_k
@@ -440,7 +472,10 @@ def held_out_evaluation(spark: SparkSession, root: str, folds: int = 5, ks=E.EVA
         found = E.held_out_errors(cells, predictions)
         errors = found if errors is None else errors.unionByName(found)
     label = F.create_map(*[x for m, lab in E.METHOD_LABELS.items() for x in (F.lit(m), F.lit(lab))])
-    return errors.groupBy("measure", "k").agg(
+    found = errors.groupBy("measure", "k").agg(
         F.count("*").alias("cells"), F.count_if(F.col("error").isNull()).alias("unpredicted"),
         F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
-    ).select(label[F.col("measure")].alias("method"), F.col("k").cast("int").alias("neighbour_num"), "cells", "unpredicted", "mae", "rmse")
+    )
+    # Every method and size has a row, even where no grade scores.
+    grid = spark.createDataFrame([(m, k) for m in measures for k in ks], "measure string, k int")
+    return grid.join(found, ["measure", "k"], "left").fillna(0, ["cells", "unpredicted"]).select(label[F.col("measure")].alias("method"), F.col("k").cast("int").alias("neighbour_num"), "cells", "unpredicted", "mae", "rmse")

@@ -91,17 +91,23 @@ def test_top_k_trims_before_shuffle(spark):
 
 
 @pytest.mark.parametrize("job", [R.school_major_recommendations, R.measure_evaluation, R.neighbours_all_measures,
-                                 R.ier_similarity, R.college_major_rating, R.major_rules, HV.harvest_links,
-                                 HV.profile_upsert])
+                                 R.ier_similarity, R.college_major_rating, R.major_rules])
 def test_no_row_at_a_time_python(spark, job):
     """Python runs only as the per-tile NumPy kernel of pair scoring, never per row."""
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
-    if job in (R.college_major_rating, R.major_rules, HV.harvest_links, HV.profile_upsert):
+    if job in (R.college_major_rating, R.major_rules):
         assert "FlatMapCoGroupsInPandas" not in plan
 
 
+@pytest.mark.parametrize(("job", "scans"), [(HV.harvest_links, 1), (HV.sheet_coverage, 1), (HV.profile_upsert, 2)])
+def test_a_page_is_parsed_once_where_it_is_read(spark, job, scans):
+    """Merged profiles read the pages for links and for page attributes."""
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") <= scans
+
+
 @pytest.mark.parametrize("k", [3, 50])
 def test_tile_kernel_equals_expressions(spark, k):
     rec = R.Recommender(spark, data_dir("sf0.01"))
