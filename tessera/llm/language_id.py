@@ -4,8 +4,9 @@ A text is counted as hashed letter trigrams over its whole length. Linear suppor
 one for each pair of classes, vote first on the family and then, among that family's languages, on
 the language. They are trained here, from labelled rows.
 
-Training takes about ``per_language`` rows of each language, chosen by a hash of the text over the
-whole table; that bounds what reaches the driver, whatever the table's size.
+Training takes about ``per_language`` different texts of each language, chosen by a hash over the whole
+table, and never more than twice as many; that bounds what reaches the driver, whatever the table's
+size and however often a text is repeated.
 
 Texts that are null or hold no letter are ``und`` (undetermined) with score 0, and so is every text
 if no row is labelled."""
@@ -18,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -110,7 +111,9 @@ def train(labelled: DataFrame, per_language: int = 800, *, text: str = "text", l
     if not sizes:
         return Model(Vote([]), {})
     share = F.create_map(*(F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, per_language / n))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
+    in_order = Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(1)))
+    chosen = chosen.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= 2 * per_language)
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:

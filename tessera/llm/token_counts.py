@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe
+from tessera.sources.store import saved
 
 
 def length_histogram(docs: DataFrame, length: Column) -> DataFrame:
@@ -58,5 +59,6 @@ def limit_table(histogram: DataFrame, bands: int = 1024) -> DataFrame:
 
 
 def token_limits(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """:func:`limit_table` of the encoded lengths of all texts."""
-    return limit_table(length_histogram(docs, bpe.token_count(bpe.encode(F.col(text), ranks))))
+    """:func:`limit_table` of the encoded lengths of all texts. The histogram is saved in the shared
+    checkpoint folder, so that texts are encoded once."""
+    return limit_table(saved(length_histogram(docs, bpe.token_count(bpe.encode(F.col(text), ranks)))))

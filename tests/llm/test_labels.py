@@ -229,3 +229,11 @@ def test_long_logs_take_time_in_proportion(monkeypatch):
         text = "\n".join(f"10.0.{i % 256}.7 opened the page that was asked for and left" for i in range(lines))
         assert len(pii.find(object(), [text])[0]) == lines
     assert steps[1] < 2.2 * steps[0]
+
+
+def test_a_text_that_is_repeated_many_times_is_one_of_the_sample(spark, monkeypatch):
+    taken, plain = [], language_id.Vote.trained
+    monkeypatch.setattr(language_id.Vote, "trained", classmethod(lambda cls, x, labels: taken.append(len(labels)) or plain(x, labels)))
+    rows = [("the same old words", "en")] * 5000 + [(f"other words {filler(5, i)}", "en") for i in range(40)] + [("ganz andere Wörter", "de")]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), per_language=10)
+    assert model.predict("the same old words")[0] == "en" and max(taken) <= 2 * 2 * 10
