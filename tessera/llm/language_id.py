@@ -107,7 +107,8 @@ class Model:
 def train(labelled: DataFrame, per_language: int = 800, *, text: str = "text", lang: str = "lang") -> Model:
     """A model from the rows of ``labelled`` that have a text and a language."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text"), 0.05)
+    sizes = {r["lang"]: max(1, r["n"]) for r in rows.groupBy("lang").agg(different.alias("n")).collect()}
     if not sizes:
         return Model(Vote([]), {})
     share = F.create_map(*(F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, per_language / n))))

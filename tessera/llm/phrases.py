@@ -37,7 +37,7 @@ from tessera.llm.workers import tidy
 from tessera.sources.store import saved
 
 #: Buckets of the hashed table, as a power of two; those that are packed into groups together; and those sent as one row.
-TABLE_BITS, SLOT_BITS, SLICE_BITS = 22, 6, 12
+TABLE_BITS, SLOT_BITS, SLICE_BITS = 24, 8, 14
 #: Suffixes in a group of subtrees, and bytes of text that are taken apart at once.
 GROUP_SUFFIXES, BLOCK_BYTES = 1 << 20, 1 << 22
 
@@ -116,6 +116,11 @@ def _place(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes * _MIX >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _named(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The bit of each bucket, eight of them to a byte."""
+    return (bits[buckets >> 3] << (buckets & 7).astype(np.uint8) & 128).astype(bool)
+
+
 def _short_buckets(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of the word and of the pair at each place, in the table's two halves, and where there is a pair."""
     (word, _), (pair, has_next) = _phrases(block, 2)
@@ -141,14 +146,14 @@ class Frequent(NamedTuple):
     def lengths(self, block: Block, depth: int) -> np.ndarray:
         """How many words of the suffix at each place may be a frequent phrase; 0 for rare words."""
         word, pair, has_next = _short_buckets(block)
-        goes_on = has_next & self.short[pair]
-        alive = block.counted & self.short[word]
+        goes_on = has_next & _named(self.short, pair)
+        alive = block.counted & _named(self.short, word)
         length = alive.astype(np.int8)
         for d, (hashes, _) in enumerate(_phrases(block, depth)):
             if d:
                 alive = alive & _ahead(goes_on, d - 1)
                 if d > 1:
-                    alive = alive & self.longer[_place(hashes, TABLE_BITS)]
+                    alive = alive & _named(self.longer, _place(hashes, TABLE_BITS))
                 length += alive
         return length
 
@@ -156,14 +161,15 @@ class Frequent(NamedTuple):
 def _bucket_totals(docs: DataFrame, depth: int, buckets: Callable[[Block], Iterable[np.ndarray]], min_count: int) -> tuple[np.ndarray, np.ndarray]:
     """How often ``buckets`` names each bucket over all blocks of ``docs (lang, text)``: whether it
     reaches ``min_count``, and the totals of slots. The driver gets one bit a bucket and one number a
-    slot, about a megabyte whatever the corpus holds."""
+    slot, some three megabytes whatever the corpus holds."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << TABLE_BITS, np.int64)
+        table = np.zeros(1 << TABLE_BITS, np.uint32)
         for lang, texts in _by_language(batches):
             for block in blocks(texts, lang, depth):
                 for named in buckets(block):
-                    table += np.bincount(named, minlength=len(table))
+                    found, counts = np.unique(named, return_counts=True)
+                    table[found] += counts.astype(np.uint32)
         for at, part in enumerate(table.reshape(-1, 1 << SLICE_BITS)):
             if part.any():
                 yield pa.RecordBatch.from_pydict({"slice": [at], "counts": [pa.compress(part.tobytes(), "zstd", asbytes=True)]})
@@ -172,16 +178,16 @@ def _bucket_totals(docs: DataFrame, depth: int, buckets: Callable[[Block], Itera
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
-                totals[at] = totals.get(at, 0) + np.frombuffer(pa.decompress(counts, 8 << SLICE_BITS, "zstd"), np.int64)
+                totals[at] = totals.get(at, 0) + np.frombuffer(pa.decompress(counts, 4 << SLICE_BITS, "zstd"), np.uint32).astype(np.int64)
         for at, counts in totals.items():
             bits, sizes = np.packbits(counts >= min_count), counts.reshape(-1, 1 << SLOT_BITS).sum(axis=1)
             yield pa.RecordBatch.from_pydict({"slice": [at], "bits": [bits.tobytes()], "sizes": [sizes.tobytes()]})
 
     counted = docs.mapInArrow(lambda batches: tidy(count(batches)), "slice bigint, counts binary").repartition("slice")
-    found = np.zeros((1 << TABLE_BITS - SLICE_BITS, 1 << SLICE_BITS), bool)
+    found = np.zeros((1 << TABLE_BITS - SLICE_BITS, 1 << SLICE_BITS - 3), np.uint8)
     sizes = np.zeros((len(found), 1 << SLICE_BITS - SLOT_BITS), np.int64)
     for row in counted.mapInArrow(add, "slice bigint, bits binary, sizes binary").collect():
-        found[row["slice"]] = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
+        found[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
         sizes[row["slice"]] = np.frombuffer(row["sizes"], np.int64)
     return found.ravel(), sizes.ravel()
 
@@ -193,7 +199,7 @@ def frequent_buckets(docs: DataFrame, min_count: int, depth: int, group_suffixes
         yield pair[block.counted & has_next]
 
     found, sizes = _bucket_totals(docs, depth, short, min_count)
-    every = Frequent(found, np.ones(1 << TABLE_BITS, bool), (sizes.cumsum() - sizes) // group_suffixes, 1 + sizes // group_suffixes)
+    every = Frequent(found, np.full(1 << TABLE_BITS - 3, 255, np.uint8), (sizes.cumsum() - sizes) // group_suffixes, 1 + sizes // group_suffixes)
 
     def longer(block: Block) -> Iterator[np.ndarray]:
         # Only phrases whose pairs are all frequent can be frequent themselves.

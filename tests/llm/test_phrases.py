@@ -81,7 +81,7 @@ def test_collocations_equal_a_plain_search(spark, rows):
 def test_long_texts_are_cut_without_losing_a_phrase():
     text = " ".join(t for _, t, *_ in texts(5, 60)).encode()
     slots = 1 << phrases.TABLE_BITS - phrases.SLOT_BITS
-    every = np.ones(1 << phrases.TABLE_BITS, bool)
+    every = np.full(1 << phrases.TABLE_BITS - 3, 255, np.uint8)
     all_frequent = phrases.Frequent(every, every, np.zeros(slots, int), np.ones(slots, int))
 
     def suffixes(size):
