@@ -6,6 +6,8 @@ run repeats one stage at most. All stages but the last return the columns they w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tessera.llm import bpe, language_id, packing, pii, queries, simhash, suffix
 from tessera.sources.store import saved
 from tessera.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 
@@ -59,20 +63,31 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack(docs, bpe.read_ranks(bpe.default_ranks(queries.ENGLISH_RANKS)))
 
 
+def _bounded(stage: Stage) -> Stage:
+    """The stage, with fewer rows in each batch that Spark hands to Python: documents are long, and a
+    batch is held in memory several times over. Spark reads the setting when the result is written, so
+    it stays until ``run`` restores it."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
 STAGES = [
-    ("language", keep_languages),
-    ("near duplicates", drop_near_duplicates),
-    ("repeated text", cut_repeats),
-    ("personal data", mask_personal_data),
-    ("packing", pack_sequences),
+    ("language", _bounded(keep_languages)),
+    ("near duplicates", _bounded(drop_near_duplicates)),
+    ("repeated text", _bounded(cut_repeats)),
+    ("personal data", _bounded(mask_personal_data)),
+    ("packing", _bounded(pack_sequences)),
 ]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The packed sequences of the folder's ``documents``. While it runs, Spark hands Python fewer rows
-    at once: documents are long, and a batch is held in memory several times over."""
+    """The packed sequences of the folder's ``documents``. The session's settings are as before when it
+    ends."""
     before = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     try:
         docs = read_table(spark, folder, "documents")
         for _, stage in STAGES:
