@@ -336,6 +336,14 @@ def new_major_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return C.new_items(rec.neighbours("ier", DEFAULT_K), rec.tables.all_college_major, rec.catalog)
 
 
+def held_out_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """How well suggestions from similar schools recover majors that were hidden, by number of neighbours."""
+    rec = Recommender(spark, root)
+    offered = rec.tables.all_college_major.select("school_id", "class_id", "mcode").distinct()
+    offered = offered.join(rec.catalog, ["class_id", "mcode"], "left_semi").join(rec.vectors, "school_id", "left_semi")
+    return E.hidden_item_ranks(rec.neighbours("ier", max(E.EVAL_KS)), rec._keep(offered))
+
+
 def fused_neighbour_order(spark: SparkSession, root: str) -> DataFrame:
     rec = Recommender(spark, root)
     return C.fused_order(rec.matrix, rec.neighbours("ier", DEFAULT_K), rec.requests, "first")

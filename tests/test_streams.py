@@ -62,3 +62,29 @@ def test_pages_without_links_leave_an_empty_table(spark, scratch):
     page.write.parquet(f"{scratch}/in")
     S.start_link_records(spark, f"{scratch}/in", schema, sheet, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
     assert S.read_link_records(spark, f"{scratch}/out").count() == 0
+
+
+def test_compacted_profiles_read_the_same_from_one_snapshot(spark, parts, scratch):
+    schema, files = parts
+    sheet, stored = Tables(spark, data_dir()).school_sheet, Tables(spark, data_dir()).profile_cells
+    os.makedirs(f"{scratch}/in")
+    out, log = f"{scratch}/out", ["row_key", "family", "qualifier", "value", "version", "previous_value"]
+    assert S.compact_profile(spark, out) is None
+
+    def stream(names):
+        for i in names:
+            shutil.copy(files[i], f"{scratch}/in/{i}.parquet")
+        S.start_profile_cells(spark, f"{scratch}/in", schema, sheet, out, f"{scratch}/progress", max_files_per_trigger=1).awaitTermination()
+
+    stream(range(4))
+    before = S.current_profile(spark, stored, out)
+    expected = rows(before, log[:5])
+    assert S.compact_profile(spark, out) == 3
+    # One that broke off before it was listed counts for nothing.
+    os.makedirs(f"{out}.snapshots/cells-broken-off")
+    read = S._new_cells(spark, out).select(F.input_file_name()).distinct().collect()
+    assert read and all("out.snapshots/" in r[0] for r in read)
+    assert rows(S.current_profile(spark, stored, out), log[:5]) == expected == rows(before, log[:5])
+    stream(range(4, len(files)))
+    assert S.compact_profile(spark, out) == len(files) - 1
+    assert rows(S.change_log(spark, stored, out), log) == rows(harvest.profile_change_log(spark, data_dir()), log)

@@ -156,3 +156,42 @@ def test_held_out_errors_equal_a_plain_version(spark):
     for k, found in errors.items():
         assert (rows[k]["cells"], rows[k]["unpredicted"]) == (len(found), 0)
         assert rows[k]["mae"] == pytest.approx(np.abs(found).mean()) and rows[k]["rmse"] == pytest.approx(np.sqrt(np.square(found).mean()))
+
+
+def test_ipwr_is_null_where_every_category_has_its_mean(spark):
+    v = vectors(spark, [(i, [9.9] * 25) for i in range(13)])
+    for found in (T.pairs_by_tiles(v, "ipwr", blocks=1), S.pairwise_similarity(v, "ipwr", entity_count=13)):
+        assert {r["sim"] for r in found.collect()} == {None}
+
+
+def test_recommendations_of_many_lists_equal_those_of_one(spark):
+    folder = data_dir("sf0.01")
+    single = {tuple(r) for r in recommender.school_major_recommendations(spark, folder).collect()}
+    every = recommender.recommendations_all_measures(spark, folder).where("measure = 'ier'").drop("measure")
+    assert {tuple(r) for r in every.collect()} == single
+    asked = Tables(spark, folder).similarity_requests.where("measure = 'ier' and k = 20").select("request_id").collect()
+    found = recommender.requested_recommendations(spark, folder).collect()
+    assert {tuple(r)[1:] for r in found if r["request_id"] in {a[0] for a in asked}} <= single and found
+
+
+def test_hidden_majors_are_found_again(spark):
+    rng = np.random.default_rng(4)
+    majors = [(c, m) for c in (1, 2) for m in "abcde"]
+    offered = {(s, *majors[i]) for s in range(9) for i in rng.choice(10, 6, replace=False)}
+    lists = [(s, r, int(v), 1 / (r + 1 + s / 10)) for s in range(8) for r, v in enumerate(rng.permutation([x for x in range(9) if x != s])[:4], 1)]
+    fold = {(s, c, m): i % 5 for s in range(9) for i, (_, c, m) in enumerate(sorted(o for o in offered if o[0] == s))}
+    expected = []
+    for k in (1, 3, 50):
+        ranks = []
+        for f in range(5):
+            shown = {o for o in offered if fold[o] != f}
+            for s in range(9):
+                near = [(v, sim) for t, r, v, sim in lists if t == s and r <= k]
+                scores = {x: sum(sim for v, sim in near if (v, *x) in shown) for x in majors if (s, *x) not in shown}
+                order = sorted((x for x in scores if scores[x] > 0), key=lambda x: (-round(scores[x] / sum(sim for _, sim in near), 12), x))
+                ranks += [order.index(o[1:]) + 1 for o in offered if o[0] == s and fold[o] == f and o[1:] in order]
+        expected.append((k, len(offered), len(ranks), pytest.approx(sum(1 / r for r in ranks) / len(offered))))
+    neighbours = spark.createDataFrame(lists, "school_id bigint, rank int, neighbour_id bigint, sim double")
+    table = spark.createDataFrame(sorted(offered), "school_id bigint, class_id bigint, mcode string")
+    assert sorted(map(tuple, E.hidden_item_ranks(neighbours, table, ks=(1, 3, 50)).collect())) == expected
+    assert [tuple(r) for r in E.hidden_item_ranks(neighbours, table.limit(0), ks=(1,)).collect()] == [(1, 0, 0, None)]
