@@ -13,6 +13,7 @@ if no row is labelled."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -22,6 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.workers import tidy
+
 UNDETERMINED = "und"
 #: ISO 639-1 codes of languages by family. A language that is not listed is a family of its own.
 FAMILIES = {
@@ -145,7 +148,7 @@ def predict(text: Column, model: Model) -> Column:
     """A struct of the predicted ``lang`` and a ``score`` from 0 to 1."""
 
     @F.pandas_udf("lang string, score double")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        return tidy(pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"]) for texts in batches)
 
     return of(text)

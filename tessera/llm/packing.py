@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe
+from tessera.llm.workers import tidy
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
@@ -182,5 +183,5 @@ def pack(docs: DataFrame, ranks: bytes, end_id: int = 1, limits: Limits = Limits
         (F.lit("") if prompt is None else F.coalesce(F.col(prompt), F.lit(""))).alias("prompt"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    out = slim.mapInArrow(packed, PIECES)
+    out = slim.mapInArrow(lambda batches: tidy(packed(batches)), PIECES)
     return out if with_ids else out.drop("ids")
