@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with the threshold algorithm over sorted lists.
 
 Vectors are dealt into blocks, and each block keeps one sorted list per dimension. A query reads
-all lists from the end that suits its sign, scores what it meets, and stops once its k-th best
-score beats the best score that anything further down could have: the sum over dimensions of the
-query's component times the list's value at the depth reached. The blocks' results are merged.
+all lists slice by slice from the end that suits its sign and scores each row when it first meets
+it. It stops once it has met all rows, or once its k-th best score beats the best score that
+anything further down could have: the sum over dimensions of the query's component times the list's
+value at the depth reached. The blocks' results are merged.
 
 Components are rounded to integers (``floor(scale * x)``), so scores are exact. Vectors take no
 part if they are null, hold a null or a value that is not finite, or if their product with
@@ -33,9 +34,8 @@ class SortedLists:
         self.ids, vectors = ids[by_id], vectors[by_id]
         order = np.argsort(vectors, axis=0, kind="stable")
         self.values = np.take_along_axis(vectors, order, axis=0).T.copy()
-        #: How far down each row stands in each list, read from its low end.
-        self.depth = np.empty(self.values.shape, np.int32)
-        np.put_along_axis(self.depth, order.T, np.arange(len(ids), dtype=np.int32)[None, :], axis=1)
+        #: The row numbers of each list, from its low end.
+        self.rows = order.T.astype(np.int32)
         self.largest = float(np.abs(vectors).max(initial=0)) * max(1, vectors.shape[1])
         self.vectors = vectors.astype(float) if self.largest < 2**53 else vectors
 
@@ -43,19 +43,23 @@ class SortedLists:
         """Ids and scores of the ``k`` best rows; equal scores in the order of their ids."""
         n = len(self.ids)
         up, down = np.flatnonzero(query < 0), np.flatnonzero(query > 0)
-        met = np.full(n, n - 1, np.int32)  # the depth at which the first list gives the row
-        if len(up):
-            met = np.minimum(met, self.depth[up].min(axis=0))
-        if len(down):
-            met = np.minimum(met, n - 1 - self.depth[down].max(axis=0))
+        # Without a list to read, all scores are zero, and the smallest ids come first.
+        met = np.full(n, not (len(up) or len(down)))
         # Doubles hold the sums exactly if they stay below 2**53.
         small = self.largest * float(np.abs(query).max(initial=0)) < 2**53
         wanted = query.astype(float if small else np.int64)
-        rows, scores, start, end = np.empty(0, np.int64), np.empty(0, wanted.dtype), 0, first_depth
-        while start < n:
-            new = np.flatnonzero((met >= start) & (met < end))
+        rows = np.arange(min(k, n) if met.all() else 0)
+        scores, start, end = np.zeros(len(rows), wanted.dtype), 0, first_depth
+        while not met.all():
+            before = met.copy()
+            met[self.rows[up, start:end]] = True
+            met[self.rows[down, max(0, n - end) : n - start]] = True
+            new = np.flatnonzero(met & ~before)
             rows = np.concatenate([rows, new])
             scores = np.concatenate([scores, self.vectors[new].astype(wanted.dtype, copy=False) @ wanted])
+            if len(rows) > k:
+                high = scores >= np.partition(scores, -k)[-k]
+                rows, scores = rows[high], scores[high]
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
             if end >= n:

@@ -61,6 +61,25 @@ def test_every_block_above_the_threshold_is_found(spark):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+def test_notices_need_the_name_of_their_license(spark):
+    others = [
+        "Licensed under the Eclipse Public License, Version 2.0", "This plugin was released under the GPL license",
+        "the book was released last year under the terms of a license", "MIT released the report under a new license",
+    ]
+    own = ["Licensed under the Apache License, Version 2.0", "It is released under the MIT license."]
+    found = license_scan.scan(frame(spark, others + own)).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == ["", "", "", "", "apache-2.0", "mit"]
+
+
+def test_whole_license_texts_are_templates(spark):
+    license_text = " ".join(f"clause{i} {filler(4, i)}" for i in range(60))
+    kept = license_text.split()
+    texts = [f"{filler(n, 3)} {' '.join(w for i, w in enumerate(kept) if i % every)} {filler(50, 4)}" for n, every in ((0, 400), (777, 9), (500, 3))]
+    long = license_scan.Template("long", license_text)
+    found = license_scan.scan(frame(spark, [*texts, "All rights reserved", None]), notices=(long,)).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == ["long", "long", "", "reserved", ""]
+
+
 PERSONAL = [
     "mail a.b+c@mail.example.org, x@y, @z.de p@q.r.s@t.uv", "1.2.3.4 1.2.3.4.5.6.7.8 256.1.1.1 001.002.3.4", "4111 1111 1111 1111, 4111111111111112",
     "+1 (017) 555-7713 and +49 30 1234567 +1 2", "é𝒳 a@b.cd " * 300, "9" * 50_000, "a" * 300_000 + "@b.c", "+" * 2000 + "@" * 2000, "1 " * 3000, "", None,
@@ -194,14 +213,34 @@ def test_large_vectors_take_part_with_exact_scores(spark):
     assert found == expected
 
 
+class Counted:
+    """An array that notes how many values are read of it."""
+
+    def __init__(self, values):
+        self.values, self.dtype, self.read = values, values.dtype, 0
+
+    def __getitem__(self, at):
+        found = self.values[at]
+        self.read += found.size
+        return found
+
+
 def test_lists_stop_before_their_end():
-    rng = np.random.default_rng(0)
-    vectors = rng.integers(-100, 100, (20_000, 2))
+    vectors = np.random.default_rng(0).integers(-100, 100, (20_000, 2))
     lists = topk_search.SortedLists(np.arange(20_000), vectors)
-    read = []
-    lists.vectors = type("Counted", (), {"dtype": lists.vectors.dtype, "__getitem__": lambda _, rows, v=lists.vectors: (read.append(len(rows)), v[rows])[1]})()
+    lists.vectors, lists.rows = Counted(lists.vectors), Counted(lists.rows)
     ids, scores = lists.top(np.array([3, -2]), 3)
-    assert sum(read) < 2000 and scores.tolist() == sorted((vectors @ [3, -2]).tolist(), reverse=True)[:3] and len(ids) == 3
+    assert lists.vectors.read < 4000 and lists.rows.read < 4000
+    assert scores.tolist() == sorted((vectors @ [3, -2]).tolist(), reverse=True)[:3] and len(ids) == 3
+
+
+def test_lists_are_left_once_all_rows_are_met():
+    vectors = np.random.default_rng(1).integers(-100, 100, (4000, 40))
+    lists = topk_search.SortedLists(np.arange(4000), vectors)
+    lists.rows, query = Counted(lists.rows), np.arange(-20, 20)
+    found = sorted(zip((-(vectors @ query)).tolist(), range(4000), strict=True))[:5]
+    ids, scores = lists.top(query, 5)
+    assert list(zip((-scores).tolist(), ids.tolist(), strict=True)) == found and lists.rows.read < 4000 * 39 / 2
 
 
 def test_empty_tables(spark):
