@@ -40,6 +40,9 @@ BLOCK, BUNDLE = 1 << 18, 1 << 19
 #: Most different regions of one anchor that are compared in one task, at up to 2 KB of memory each.
 #: Beyond, each string is shuffled by itself, which takes far more space than its region.
 COMMON = 1 << 14
+#: An anchor's places are dealt to several tasks if they are more than ``COMMON`` and than one in
+#: ``SHARES`` of all, so fewer than ``SHARES`` anchors are.
+SHARES = 10_000
 
 REGIONS = "anchor bigint, content bigint, doc_id bigint, start bigint, length int"
 
@@ -243,20 +246,42 @@ def _contents(docs: DataFrame, asked: DataFrame) -> DataFrame:
     return docs.join(asked, F.col("doc_id").eqNullSafe(F.col("of"))).select("anchor", "doc_id", "start", cut.alias("bytes"))
 
 
+def _anchors_again(texts: DataFrame) -> DataFrame:
+    """``anchor, parts`` of anchors that occur more than once: among how many tasks to deal its places."""
+    counts = saved(regions(texts, anchors_only=True).groupBy("anchor").count().where("count > 1"))
+    share = max(COMMON, (counts.agg(F.sum("count")).first()[0] or 0) // SHARES)
+    return counts.select("anchor", F.ceil(F.col("count") / share).alias("parts"))
+
+
+def _ranked_regions(texts: DataFrame) -> DataFrame:
+    """``anchor, doc_id, start, length`` of all regions whose anchor occurs again. ``first``: no equal
+    region stands earlier; ``differ``: not all of the anchor's regions are equal; ``common``: more than
+    ``COMMON`` are not."""
+    again = _anchors_again(texts)
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.coalesce("parts", F.lit(1)))
+    placed = regions(texts).join(F.broadcast(again.where("parts > 1")), "anchor", "left").withColumn("part", part).drop("parts")
+    dealt = again.select("anchor", (F.col("parts") > 1).alias("dealt"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
+    alike = Window.partitionBy("anchor", "part", "content", "length").orderBy("doc_id", "start")
+    together = Window.partitionBy("anchor", "part")
+    ranked = saved(
+        placed.join(dealt.hint("shuffle_hash"), ["anchor", "part"])
+        .withColumn("first", F.rank().over(alike) == 1)
+        .withColumn("differ", F.min("content").over(together) != F.max("content").over(together))
+        .withColumn("common", F.count_if("first").over(together) > COMMON)
+        .select("anchor", "doc_id", "start", "length", "first", "differ", "common", F.when(F.col("dealt"), F.col("content")).alias("content"))
+    )
+    # Of an anchor dealt to several tasks, each has found its own first places; the least of them counts.
+    settled = ranked.where("content is null or not first").drop("content")
+    alike = Window.partitionBy("anchor", "content", "length").orderBy("doc_id", "start")
+    leading = saved(ranked.where("content is not null and first").drop("differ", "common").withColumn("first", F.rank().over(alike) == 1))
+    sizes = leading.where("first").groupBy("anchor").agg((F.min("content") != F.max("content")).alias("differ"), (F.count("*") > COMMON).alias("common"))
+    return settled.unionByName(leading.join(F.broadcast(sizes), "anchor").drop("content"))
+
+
 def repeated_places(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end`` (bytes) of what is to go from ``docs (doc_id, bytes)``; places may
     overlap or repeat."""
-    named = docs.where("doc_id is not null")
-    again = regions(named, anchors_only=True).groupBy("anchor").count().where("count > 1").select("anchor")
-    anchored = regions(named).join(again.hint("shuffle_hash"), "anchor")
-    alike = Window.partitionBy("anchor", "content", "length").orderBy("doc_id", "start")
-    anchor = Window.partitionBy("anchor")
-    ranked = saved(
-        anchored.withColumn("first", F.rank().over(alike) == 1)
-        .withColumn("differ", F.min("content").over(anchor) != F.max("content").over(anchor))
-        .withColumn("common", F.count_if("first").over(anchor) > COMMON)
-        .select("anchor", "doc_id", "start", "length", "first", "differ", "common")
-    )
+    ranked = _ranked_regions(docs.where("doc_id is not null"))
     whole = ranked.where("not first").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
     asked = ranked.where("first and differ").select(F.col("doc_id").alias("of"), "anchor", "start", "length", "common")
     contents = _contents(docs, asked.where("not common"))

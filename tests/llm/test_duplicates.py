@@ -175,6 +175,16 @@ def test_a_line_in_every_text_is_not_compared_in_one_task(spark, monkeypatch):
     assert [(*found[i][:3], bytes(found[i][3])) for i in range(len(texts))] == plain_cut(texts)
 
 
+def test_copies_found_in_several_tasks_count_once(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "COMMON", 8)
+    line, copied = "".join(words(40, 72))[:150], " ".join(words(60, 73))
+    texts = ["ab" * 2000, *[copied] * 60, *(" ".join([*words(20, i), line, *words(20, 300 + i)]) for i in range(40)), copied[50:] + line]
+    dealt = suffix_dedup._anchors_again(suffix_dedup._texts(frame(spark, texts), "doc_id", "text"))
+    assert dealt.agg({"parts": "max"}).first()[0] > 4
+    found = {r["doc_id"]: tuple(r)[1:] for r in suffix_dedup.without_repeats(frame(spark, texts)).collect()}
+    assert [(*found[i][:3], bytes(found[i][3])) for i in range(len(texts))] == plain_cut(texts)
+
+
 def test_long_text_is_cut_in_pieces_without_loss(spark, monkeypatch):
     text = "".join(words(400_000, 9))
     part = text[700_000:700_300]
