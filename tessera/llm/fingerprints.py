@@ -1,33 +1,51 @@
 """Document fingerprints that add up: a homomorphic hash of a text's paragraphs.
 
-Each paragraph (line) is hashed to a vector of 64 small numbers, and a text's fingerprint is the
-sum of its paragraphs' vectors, each lane modulo 2**24. So the order of paragraphs does not matter,
-and one can be put in or taken out by adding or subtracting its vector. Texts with the same
-paragraphs have equal fingerprints; different ones practically never do.
+Each paragraph (line) is hashed to a vector of small numbers, and a text's fingerprint is the sum of
+its paragraphs' vectors, each lane modulo 2**24. So the order of paragraphs does not matter, and one
+can be put in or taken out by adding or subtracting its vector. Texts with the same paragraphs have
+equal fingerprints; different ones practically never do.
 
-The lanes are drawn from -128 to 127, so the squared length of a difference estimates how many
-paragraphs two texts do not share. :func:`likeness` turns that into a number from 0 to 1.
+The first ``LANES`` lanes of a paragraph are in turn the sum of its clauses' hashes, so that texts of
+few paragraphs can be compared too; the other ``WHOLE_LANES`` hash it as a whole. Lanes of a hash are
+drawn from -128 to 127, so the squared length of a difference estimates how many clauses two texts do
+not share. :func:`likeness` turns that into a number from 0 to 1.
 
 Only DataFrame functions are used. Null texts count as empty; an empty text is one empty
 paragraph."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 64
+LANES, WHOLE_LANES = 64, 16
 MODULUS = 1 << 24
+#: Where a paragraph is cut into clauses.
+CLAUSE_END = r"(?<=[.,;:!?])\s+"
 
 
-def paragraph_vector(paragraph: Column) -> Column:
-    """The lanes of one paragraph, each from -128 to 127."""
-    digest = F.md5(paragraph)
-    words = F.array(*(F.xxhash64(digest, F.lit(i)) for i in range(LANES // 8)))
+def _hashed(value: Column, lanes: int) -> Column:
+    """``lanes`` numbers from -128 to 127."""
+    digest = F.md5(value)
+    words = F.array(*(F.xxhash64(digest, F.lit(i)) for i in range(lanes // 8)))
     byte = lambda word, i: F.shiftright(word, 8 * i).bitwiseAND(F.lit(255)) - F.lit(128)
     return F.flatten(F.transform(words, lambda w: F.array(*(byte(w, i) for i in range(8)))))
 
 
+def _sum_over(parts: Column, vector: Callable[[Column], Column], lanes: int) -> Column:
+    """The sum of the parts' vectors, which are made one at a time: a text may have very many parts."""
+    zero = F.array_repeat(F.lit(0).cast("long"), lanes)
+    return F.aggregate(parts, zero, lambda total, part: F.zip_with(total, vector(part), lambda x, y: x + y))
+
+
+def paragraph_vector(paragraph: Column) -> Column:
+    """The lanes of one paragraph."""
+    clauses = _sum_over(F.split(paragraph, CLAUSE_END), lambda clause: _hashed(clause, LANES), LANES)
+    return F.concat(clauses, _hashed(paragraph, WHOLE_LANES))
+
+
 def add(a: Column, b: Column) -> Column:
     """The fingerprint of two texts' paragraphs together."""
     return F.zip_with(a, b, lambda x, y: F.pmod(x + y, F.lit(MODULUS)))
@@ -40,8 +58,7 @@ def remove(a: Column, b: Column) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """A text's lanes, each from 0 to ``MODULUS - 1``."""
-    vectors = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph_vector)
-    total = F.aggregate(vectors, F.array_repeat(F.lit(0).cast("long"), LANES), lambda t, v: F.zip_with(t, v, lambda x, y: x + y))
+    total = _sum_over(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph_vector, LANES + WHOLE_LANES)
     return F.transform(total, lambda x: F.pmod(x, F.lit(MODULUS)))
 
 
@@ -51,18 +68,19 @@ def as_text(lanes: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """About the share of paragraphs that two texts have in common: 1 for equal fingerprints,
+    """About the share of clauses that two texts have in common: 1 for equal fingerprints,
     around 0 for texts that share none."""
     signed = lambda x: F.when(x >= MODULUS // 2, x - MODULUS).otherwise(x).cast("double")
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: signed(p) * signed(q)), F.lit(0.0), lambda s, v: s + v)
-    norms = dot(a, a) + dot(b, b)
-    return F.when(a == b, 1.0).when(norms == 0, 0.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), 2 * dot(a, b) / norms)))
+    x, y = F.slice(a, 1, LANES), F.slice(b, 1, LANES)
+    norms = dot(x, x) + dot(y, y)
+    return F.when(a == b, 1.0).when(norms == 0, 0.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), 2 * dot(x, y) / norms)))
 
 
 def with_next(docs: DataFrame, columns: list[str], *, key: str = "doc_id", ranges: int | None = None) -> DataFrame:
     """``docs`` with ``next_<column>`` of the row that follows in descending ``key``; the last row
     is followed by the first. Rows with equal keys follow each other in the order of ``columns``;
-    null keys come last.
+    null keys come last. Columns of that name that ``docs`` already has are replaced.
 
     The keys are cut into ranges of about equal size, each sorted by itself. The first row of a
     range also goes to the range before, where it only serves as the next row."""
@@ -76,20 +94,21 @@ def with_next(docs: DataFrame, columns: list[str], *, key: str = "doc_id", range
     bounds = F.array(*map(F.lit, heads)) if heads else F.array().cast("array<long>")
     # The last range whose head is not below the key, by binary search; null keys go there too.
     steps = F.array(*(F.lit(1 << i) for i in reversed(range(max(1, len(heads)).bit_length()))))
-    reaches = lambda at: F.coalesce(F.get(bounds, at) >= F.col(key), F.get(bounds, at).isNotNull())
+    reaches = lambda at: F.coalesce(F.get(bounds, at) >= F.col("row")[key], F.get(bounds, at).isNotNull())
     last = max(0, len(heads) - 1)
     range_of = F.aggregate(steps, F.lit(0), lambda at, step: F.when(reaches(at + step), at + step).otherwise(at))
     before = F.when(F.col("range") == 0, last).otherwise(F.col("range") - 1)
-    is_head = F.coalesce(F.get(bounds, F.col("range")) == F.col(key), F.lit(not heads))
-    placed = docs.withColumn("range", range_of).withColumn(
+    is_head = F.coalesce(F.get(bounds, F.col("range")) == F.col("row")[key], F.lit(not heads))
+    placed = docs.select(F.struct("*").alias("row")).withColumn("range", range_of).withColumn(
         "place", F.explode(F.when(is_head, F.array(
             F.struct(F.col("range").alias("range"), F.lit(False).alias("lent")),
             F.struct(before.alias("range"), F.lit(True).alias("lent")),
         )).otherwise(F.array(F.struct(F.col("range").alias("range"), F.lit(False).alias("lent")))))
     )
-    order = Window.partitionBy("place.range").orderBy("place.lent", F.desc_nulls_last(key), *columns)
-    after = {f"next_{c}": F.lead(c).over(order) for c in columns}
-    return placed.withColumns(after).where("not place.lent").drop("range", "place")
+    order = Window.partitionBy("place.range").orderBy("place.lent", F.col("row")[key].desc_nulls_last(), *(F.col("row")[c] for c in columns))
+    after = {f"next_{c}": F.lead(F.col("row")[c]).over(order).alias(f"next_{c}") for c in columns}
+    found = placed.select("row", "place", F.struct(*after.values()).alias("after")).where("not place.lent")
+    return found.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in after), "after.*")
 
 
 def edited_likeness(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
