@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import measures as M
 from tessera.operators import evaluate as E
 from tessera.operators import neighbours as N
+from tessera.operators import profiles as P
 from tessera.operators import similarity as S
+from tessera.plans import pipeline
 from tessera.plans import recommender as R
 
 # entity -> {category: grade or "offered"}
@@ -186,3 +189,86 @@ def test_evaluation_k1_to_3(spark, root):
         assert [getattr(got[k], m) for m in E.METRICS] == pytest.approx(list(vals), abs=1e-6)
     pred1 = E.predictions_long(prepared, N.top_k(rec.scores("ier"), 1), 1).where(F.col("school_id") == 1)
     assert [r.pred for r in pred1.orderBy("c_code").collect()] == pytest.approx([9.8375, 8.6875, 0.1875, 0.1875])
+
+
+CATALOG = {101: "abcd", 102: "ef"}
+RATINGS = {
+    1: [9.9, 7.5, 1.5, 0.0], 2: [9.65, 8.5, 0.0, 0.0], 3: [5.5, 6.5, 3.5, 1.5], 4: [1.5, 0.0, 9.25, 4.5], 5: [0.0, 1.5, 7.5, 4.5],
+}
+
+
+def plain_recommendations(lists, every_basket):
+    """The recommendation strings from neighbour lists, worked out one request at a time."""
+    out = {}
+    for (school, category), items in BASKETS.items():
+        baskets = [b for (_, c), b in BASKETS.items() if c == category]
+        baskets = baskets if every_basket else set(baskets)
+        for item in items if school in RATINGS else ():
+            confidence = {b: sum(item in x and b in x for x in baskets) / sum(item in x for x in baskets) for b in CATALOG[category]}
+            rules = sorted(confidence, key=lambda b: (-confidence[b], b))
+            at, ranked = category - 101, lists[school]
+            closest = sorted(ranked, key=lambda v: (abs(RATINGS[v][at] - RATINGS[school][at]), ranked.index(v)))
+            score = {v: (len(ranked) - ranked.index(v)) * (len(ranked) - closest.index(v)) for v in ranked}
+            order = sorted(ranked, key=lambda v: (-score[v], ranked.index(v)))
+            out[school, category, item] = "-".join(f"{v}:{','.join(b for b in rules if b in BASKETS.get((v, category), ''))}" for v in order)
+    return out
+
+
+def recommendations(df):
+    return {(r.school_id, r.class_id, r.mcode): r.recommend for r in df.collect()}
+
+
+def test_recommendations_from_pearson_neighbours(spark, root):
+    sims = np.corrcoef(np.array(list(RATINGS.values())))
+    lists = {u: sorted(set(RATINGS) - {u}, key=lambda v: -sims[u - 1, v - 1]) for u in RATINGS}
+    assert recommendations(R.recommendations_pearson_k10(spark, root)) == plain_recommendations(lists, every_basket=False)
+
+
+def test_recommendations_that_count_every_basket(spark, root):
+    lists = {u: [] for u in RATINGS}
+    for r in R.similar_schools(spark, root).orderBy("school_id", "rank").collect():
+        lists[r.school_id].append(r.neighbour_id)
+    assert recommendations(R.recommendations_every_basket(spark, root)) == plain_recommendations(lists, every_basket=True)
+    assert recommendations(R.school_major_recommendations(spark, root)) == plain_recommendations(lists, every_basket=False)
+
+
+def test_names_come_from_the_first_sheet_row(spark, root):
+    sheet = [(3, "Late", 1, "late"), (1, "First", 1, "own"), (2, "Twin", 2, None), (4, "Twin", 3, "c"), (5, "No code", None, "d"), (6, "Ungraded", 9, "e")]
+    spark.createDataFrame(sheet, "sheet_order bigint, name string, school_code bigint, url string").write.parquet(os.path.join(root, "school_sheet.parquet"))
+    asked = [(10, "Twin"), (11, "Twin "), (12, None), (13, "No code"), (14, "Ungraded"), (15, "Late"), (16, "Twin")]
+    spark.createDataFrame(asked, "query_id bigint, name string").write.parquet(os.path.join(root, "profile_queries.parquet"))
+
+    names = {1: ("First", "own"), 2: ("Twin", None), 3: ("Twin", "c")}
+    want = {
+        (r.school_id, r.rank, names.get(r.school_id, (None,))[0], r.neighbour_id, *names.get(r.neighbour_id, (None, None)), r.sim)
+        for r in R.similar_schools(spark, root).collect()
+    }
+    assert {tuple(r) for r in R.named_neighbours(spark, root).collect()} == want and len(want) == 20
+
+    every = [tuple(r) for r in R.school_major_recommendations(spark, root).collect()]
+    want = sorted((query, *r) for query, school in ((10, 2), (15, 1), (16, 2)) for r in every if r[0] == school)
+    assert sorted(tuple(r) for r in R.school_recommendations_by_name(spark, root).collect()) == want
+
+
+def test_stored_neighbour_tables_hold_the_lists(spark, root, scratch):
+    stored = pipeline.publish_neighbour_tables(spark, root, scratch, measures=("ier", "ipwr"))
+    want = {(method, u): ([], []) for method in ("ier", "IPWR1") for u in RATINGS}
+    for r in R.neighbours_all_measures(spark, root).where("measure in ('ier', 'ipwr')").orderBy("rank").collect():
+        ids, sims = want["ier" if r.measure == "ier" else "IPWR1", r.school_id]
+        ids.append(r.neighbour_id)
+        sims.append(r.sim)
+    assert {(r.method, r.school_id): (r.neighbours, r.sims) for r in stored.collect()} == want
+
+
+def test_best_size_is_the_smallest_of_equal_ones(spark):
+    grid = [("a", 20, 0.5), ("a", 10, 0.5 + 1e-12), ("a", 5, 0.6), ("b", 5, None), ("b", 10, 0.7), ("c", 5, None)]
+    found = E.best_k(spark.createDataFrame(grid, "method string, neighbour_num int, mae double")).collect()
+    assert {tuple(r) for r in found} == {("a", 10, 0.5 + 1e-12), ("b", 10, 0.7)}
+
+
+def test_profile_rows(spark):
+    cells = [("1", "base_info", "name", "A", 5), ("1", "base_info", "other", "x", 9), ("1", "links", "news", "u", 7), ("1", "links", "name", "v", 2), ("2", "base_info", "type", "t", 1)]
+    found = P.profile_rows(spark.createDataFrame(cells, "row_key string, family string, qualifier string, value string, version bigint"))
+    assert {tuple(map(repr, r)) for r in found.collect()} == {
+        tuple(map(repr, ("1", "A", *[None] * 6, {"news": "u", "name": "v"}, 9))), tuple(map(repr, ("2", *[None] * 6, "t", {}, 1))),
+    }
