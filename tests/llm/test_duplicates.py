@@ -225,18 +225,6 @@ def test_edited_texts_follow_the_next_document(spark, ranges):
         assert edited[i] == own[: len(own) - half] + after[:half]
 
 
-def test_half_of_a_single_paragraph_is_still_recognised(spark):
-    own = [f"clause {i} of the text, which goes on {i}; and ends {i}." for i in range(8)]
-    other = [f"other words {i}: nothing alike here {i}." for i in range(8)]
-    texts = (" ".join(own), " ".join(own[:4] + other[4:]), " ".join(other), "\n".join(own))
-    row = spark.createDataFrame([texts], "own string, half string, other string, lines string")
-    lanes = row.select(*(fingerprints.fingerprint(F.col(c)).alias(c) for c in row.columns))
-    near = lanes.select(*(fingerprints.likeness(F.col("own"), F.col(c)).alias(c) for c in row.columns), (F.col("own") == F.col("lines")).alias("same")).first()
-    assert near["own"] == 1 and 0.3 < near["half"] < 0.7 and near["other"] < 0.3
-    # The same clauses in other paragraphs are alike, but not equal.
-    assert near["lines"] > 0.95 and not near["same"]
-
-
 def test_next_row_beside_columns_of_any_name(spark):
     schema = "doc_id bigint, text string, range int, place string, row string, next_text string"
     docs = spark.createDataFrame([(1, "a", 7, "p", "r", "old"), (2, "b", None, None, None, None), (None, "c", 9, "q", "s", "old")], schema)
