@@ -6,7 +6,7 @@ titles and text areas is no markup. An anchor runs to its ``</a>``, to the next
 it) or to the end of the page, and its text is its first direct text node: text inside child
 elements, however deep, does not count. All named and numeric character references are decoded.
 
-Pages go through Arrow to a pandas UDF: the list of named references and the nesting of elements are
+Pages go through Arrow to a Python function: the list of named references and the nesting of elements are
 beyond the built-in expressions. Everything else here is made of those."""
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import html as references
 import re
 from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +34,10 @@ _REFERENCE = re.compile(r"&(?:#(?:[0-9]++|x[0-9a-f]++);?|[a-z][a-z0-9]*+(?:;|(?!
 #: Elements that never have content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Pages whose anchors are held as Python objects at once.
+PACKED = 64
+_ANCHORS = pa.list_(pa.struct([("position", pa.int32()), ("text", pa.string()), ("href", pa.string())]))
+
 # Han ideographs: link texts holding one of these are kept.
 CJK_CLASS = "[一-鿿]"
 
@@ -74,13 +78,16 @@ def page_anchors(page: str) -> list[dict]:
     return found
 
 
-def anchors(html: Column) -> Column:
-    """``array<struct<position int, text string, href string>>`` of a page's anchors; empty for null."""
+def _anchor_lists(pages: pa.Array) -> pa.Array:
+    """The anchors of a batch of pages. They are packed a few pages at a time: as Python objects those of
+    a whole batch would take many times the room of their pages."""
+    packed = [pa.array([page_anchors(p.as_py()) for p in pages[i : i + PACKED]], _ANCHORS) for i in range(0, len(pages), PACKED)]
+    return pa.concat_arrays(packed) if packed else pa.array([], _ANCHORS)
 
-    @F.pandas_udf("array<struct<position:int,text:string,href:string>>")
-    def of(pages: pd.Series) -> pd.Series:
-        return pd.Series([page_anchors(p) for p in pages])
 
+def anchors(html: Column) -> Column:
+    """``array<struct<position int, text string, href string>>`` of a page's anchors; empty for null."""
+    of = F.arrow_udf(_anchor_lists, "array<struct<position:int,text:string,href:string>>")
     # Called non-deterministic, so that Spark doesn't copy the call into every use of its result.
     return of.asNondeterministic()(F.coalesce(html, F.lit("")))
 
