@@ -25,3 +25,9 @@ def test_neighbours_offers_travel_once_for_all_folds(spark):
     # Both schools hide the same majors in each fold, so nobody is left to suggest them.
     assert sorted(map(tuple, found.collect())) == [(1, 12, 0, 0.0), (5, 12, 0, 0.0)]
     assert "Generate explode(sequence" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_neighbours_ratings_travel_uncentred(spark):
+    schools = spark.createDataFrame([(1, [2.0, 4.0], 3.0), (2, [1.0, 5.0], 3.0)], "school_id bigint, ratings array<double>, mu double")
+    neighbours = spark.createDataFrame([(1, 1, 2, 0.5)], "school_id bigint, rank int, neighbour_id bigint, sim double")
+    assert [tuple(r["_nl"][0]) for r in E.neighbour_lists(schools, neighbours).collect()] == [(1, 0.5, [1.0, 5.0], 3.0)]
