@@ -11,12 +11,14 @@ join, so a url listed many times never fans out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import html as H
 
 SHEET_FIELDS = ("name", "url", "belong", "location", "level", "type")
+#: Bytes of HTML to a partition where links carry their page, and groups in which pages are lined up for that.
+PAGE_BYTES, PAGE_GROUPS = 3 << 18, 1024
 
 
 def seed_table(sheet: DataFrame) -> DataFrame:
@@ -81,6 +83,25 @@ def page_bodies(pages: DataFrame) -> DataFrame:
     return pages.select("fetch_id", "html").dropDuplicates(["fetch_id"])
 
 
+def in_small_parts(linked: DataFrame, pages: DataFrame) -> DataFrame:
+    """``linked``, one row per fetch with its HTML, in partitions of about ``PAGE_BYTES`` of HTML. A page
+    is written with each of its links, and Parquet stores a repeated text once only as long as the
+    different texts of a file take less than a megabyte.
+
+    The pages are lined up by group, and each partition takes the next stretch of the line. The driver
+    gets the size of each group."""
+    group = F.pmod(F.xxhash64("fetch_id"), F.lit(PAGE_GROUPS)).cast("int")
+    size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long")
+    sizes = pages.groupBy("fetch_id").agg(F.max(size).alias("_size")).groupBy(group.alias("_group")).agg(F.sum("_size").alias("_size"))
+    starts, total = [0] * PAGE_GROUPS, 0
+    for r in sorted(sizes.collect()):
+        starts[r["_group"]], total = total, total + r["_size"]
+    before = Window.partitionBy("_group").orderBy("fetch_id").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.get(F.lit(starts), F.col("_group")) + F.coalesce(F.sum(size).over(before), F.lit(0))
+    lined_up = linked.withColumn("_group", group).withColumn("_part", F.floor(place / PAGE_BYTES).cast("int"))
+    return lined_up.repartitionById(total // PAGE_BYTES + 1, "_part").drop("_group", "_part")
+
+
 def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_CLASS, resolve: bool = False,
                  dedupe: bool = True, with_page: bool = False) -> DataFrame:
     """One record per kept link of each matched page.
@@ -90,7 +111,7 @@ def link_records(pages: DataFrame, sheet: DataFrame, *, char_class: str = H.CJK_
     t_url. ``resolve`` resolves hrefs as relative references instead of concatenating them to the
     page url."""
     matched = matched_pages(pages, sheet, char_class=char_class, dedupe=dedupe, carry=("html",) if with_page else ())
-    return records(matched, resolve=resolve)
+    return records(in_small_parts(matched, pages) if with_page else matched, resolve=resolve)
 
 
 def records(matched: DataFrame, *, resolve: bool = False) -> DataFrame:
