@@ -29,8 +29,9 @@ from tessera.functions import measures as M
 from tessera.operators import tile_kernel as T
 
 #: Sampled entities to a centre, entities whose neighbours are found exactly, most cells, most groups that
-#: are fitted at once, and members of a cell that are compared in one task.
-FIT_SAMPLE, TEST_SAMPLE, MOST_CELLS, GROUPS, PART_SIZE = 16, 300, 1 << 15, 256, 4096
+#: are fitted at once, members of a cell that are compared in one task, and how many times as many
+#: entities they are compared with there.
+FIT_SAMPLE, TEST_SAMPLE, MOST_CELLS, GROUPS, PART_SIZE, ASKERS = 16, 300, 1 << 15, 256, 4096, 4
 #: Vectors whose distances to all centres are held at once.
 STRIP = 256
 
@@ -124,17 +125,27 @@ def fit_cells(vectors: DataFrame, count: int) -> Cells:
 
 
 def _searched(prepared: DataFrame, cells: Cells, looks: DataFrame, measure: str, k: int) -> DataFrame:
-    """The ``k`` best neighbours of each of ``looks (school_id, cells, ...)`` in its cells."""
-    count = F.pandas_udf(lambda c: pd.Series(np.maximum(1, -(-cells.sizes[c.to_numpy()] // PART_SIZE))), "long")
-    block = lambda cell, part: cell.cast("long") * F.lit(1 << 32) + part
+    """The ``k`` best neighbours of each of ``looks (school_id, cells, ...)`` in its cells. A cell in which
+    many entities look is searched for a share of them at a time."""
+    looks, askers = looks.persist(), np.zeros(len(cells.centres), np.int64)
+    for r in looks.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect():
+        askers[r["cell"]] = r["count"]
+    shares_of = lambda totals, most: np.maximum(1, -(-totals // most))
+    parts, shares = shares_of(cells.sizes, PART_SIZE), shares_of(askers, ASKERS * PART_SIZE)
+    count = F.pandas_udf(lambda c: pd.DataFrame({"parts": parts[c.to_numpy()], "shares": shares[c.to_numpy()]}), "parts long, shares long")
     cols = [c for c in M.prepared_columns([measure]) if c in prepared.columns]
+    every, own = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1)), lambda n: F.pmod(F.xxhash64("school_id"), n)
+    block = (F.col("cell").cast("long") * F.lit(1 << 32) + F.col("part") * F.col("_in.shares") + F.col("share")).alias("block")
     left = (
-        looks.withColumn("cell", F.explode("cells")).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), count(F.col("cell")) - 1)))
-        .select(block(F.col("cell"), F.col("part")).alias("block"), F.lit(measure).alias("measure"), F.lit(k).alias("k"),
-                F.col("school_id").alias("id"), *cols)
+        looks.withColumn("cell", F.explode("cells")).withColumn("_in", count("cell"))
+        .withColumn("share", own(F.col("_in.shares"))).withColumn("part", every(F.col("_in.parts")))
+        .select(block, F.lit(measure).alias("measure"), F.lit(k).alias("k"), F.col("school_id").alias("id"), *cols)
+    )
+    stored = (
+        prepared.withColumn("cell", cells.own(F.col("ratings"))["cell"]).withColumn("_in", count("cell"))
+        .withColumn("part", own(F.col("_in.parts"))).withColumn("share", every(F.col("_in.shares")))
+        .select(block, F.col("school_id").alias("id"), *cols)
     )
-    own = prepared.withColumn("cell", cells.own(F.col("ratings"))["cell"])
-    stored = own.select(block(F.col("cell"), F.pmod(F.xxhash64("school_id"), count(F.col("cell")))).alias("block"), F.col("school_id").alias("id"), *cols)
     return T.neighbours_in_blocks(left, stored, cols).select("school_id", "rank", "neighbour_id", "sim")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tessera.operators import candidates as C
 from tessera.operators import tile_kernel as T
 from tessera.operators.candidates import approx_top_k, exact_top_k
 
@@ -75,3 +76,22 @@ def test_few_entities(spark, count):
     vectors = spark.createDataFrame(rows, "school_id bigint, ratings array<double>")
     for search in (approx_top_k, exact_top_k):
         assert search(vectors, 3).count() == count * min(3, max(0, count - 1))
+
+
+@pytest.mark.parametrize("search", [approx_top_k, exact_top_k])
+def test_a_cell_in_which_everyone_looks_is_searched_in_shares(spark, monkeypatch, search):
+    """Schools made up for the test, most of which look through the same few cells."""
+    count, most, plain = 3_000, [], T.neighbours_in_blocks
+    _, vectors = entities(spark, count, 3, 0.05)
+    exact = {tuple(r) for r in T.neighbours_by_tiles(vectors, ["ier"], 5, blocks=2).select("school_id", "rank", "neighbour_id").collect()}
+
+    def watched(asked, stored, cols):
+        most.extend(side.groupBy("block").count().agg({"count": "max"}).first()[0] for side in (asked, stored))
+        return plain(asked, stored, cols)
+
+    monkeypatch.setattr(C, "PART_SIZE", 64)
+    monkeypatch.setattr(C.T, "neighbours_in_blocks", watched)
+    monkeypatch.setattr(C, "_probes", lambda *_: 20)
+    found = {tuple(r) for r in search(vectors, 5, entity_count=count).select("school_id", "rank", "neighbour_id").collect()}
+    assert max(most) < 1.5 * 4 * 64
+    assert len(found) == 5 * count and len(found & exact) >= (0.5 if search is approx_top_k else 1) * len(exact)
