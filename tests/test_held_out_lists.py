@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from tessera.operators import evaluate as E
+from tessera.operators import tile_kernel as T
 
 
 def test_hidden_items_are_ranked_among_what_neighbours_show():
@@ -31,3 +32,21 @@ def test_neighbours_ratings_travel_uncentred(spark):
     schools = spark.createDataFrame([(1, [2.0, 4.0], 3.0), (2, [1.0, 5.0], 3.0)], "school_id bigint, ratings array<double>, mu double")
     neighbours = spark.createDataFrame([(1, 1, 2, 0.5)], "school_id bigint, rank int, neighbour_id bigint, sim double")
     assert [tuple(r["_nl"][0]) for r in E.neighbour_lists(schools, neighbours).collect()] == [(1, 0.5, [1.0, 5.0], 3.0)]
+
+
+def test_only_schools_with_a_held_out_grade_get_neighbour_lists(spark):
+    rows = [(i, [float(i % 3), float(i % 5), float(i)]) for i in range(12)]
+    schools = spark.createDataFrame(rows, "school_id bigint, ratings array<double>")
+    asked = spark.createDataFrame([(3, 0), (3, 1), (7, 2)], "school_id bigint, place int")
+    every = T.neighbours_by_tiles(schools, ["ier", "cosine"], 4, blocks=2)
+    found = T.neighbours_by_tiles(schools, ["ier", "cosine"], 4, blocks=2, only=asked)
+    assert sorted(map(tuple, found.collect())) == sorted(tuple(r) for r in every.collect() if r["school_id"] in (3, 7))
+
+
+def test_held_out_grades_are_predicted_from_neighbours_ratings_at_their_place(spark):
+    schools = spark.createDataFrame([(1, [2.0, 4.0], 3.0), (2, [1.0, 5.0], 3.0), (3, [0.0, 2.0], 1.0)], "school_id bigint, ratings array<double>, mu double")
+    neighbours = spark.createDataFrame([("ier", 1, 1, 2, 0.5), ("ier", 1, 2, 3, 0.25)], "measure string, school_id bigint, rank int, neighbour_id bigint, sim double")
+    cells = spark.createDataFrame([(1, 1, 9.0), (2, 0, 4.0)], "school_id bigint, place int, grade double")
+    found = E.held_out_errors(cells, schools, neighbours, (1, 2), measures=["ier"])
+    # School 2 has no neighbours, so its grade stays without a prediction.
+    assert sorted(map(tuple, found.collect()), key=str) == [("ier", 1, 4.0), ("ier", 1, None), ("ier", 2, 9.0 - (3.0 + 1.25 / 0.75)), ("ier", 2, None)]
