@@ -195,3 +195,14 @@ def test_hidden_majors_are_found_again(spark):
     table = spark.createDataFrame(sorted(offered), "school_id bigint, class_id bigint, mcode string")
     assert sorted(map(tuple, E.hidden_item_ranks(neighbours, table, ks=(1, 3, 50)).collect())) == expected
     assert [tuple(r) for r in E.hidden_item_ranks(neighbours, table.limit(0), ks=(1,)).collect()] == [(1, 0, 0, None)]
+
+
+def test_neighbours_baskets_come_with_their_ratings(spark):
+    matrix = spark.createDataFrame([(1, 7, 1.5), (2, 7, 6.5), (3, 7, 1.5)], "school_id bigint, c_code bigint, rating double")
+    lists = spark.createDataFrame([(1, 1, 2), (1, 2, 3)], "school_id bigint, rank int, neighbour_id bigint")
+    requests = spark.createDataFrame([(1, 7, "a")], "school_id bigint, class_id bigint, mcode string")
+    baskets = spark.createDataFrame([(2, 7, ["b", "c"])], "school_id bigint, class_id bigint, items array<string>")
+    rules = spark.createDataFrame([(7, "a", ["c", "b"])], "class_id bigint, mcode string, rules array<string>")
+    order = C.fused_order(matrix, lists, requests, baskets=baskets)
+    assert sorted((r["neighbour_id"], r["basket"]) for r in order.collect()) == [(2, ["b", "c"]), (3, None)]
+    assert [tuple(r) for r in C.encode(C.structured(requests, order, rules)).collect()] == [(1, 7, "a", "2:c,b-3:")]
